@@ -14,17 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions import weekday_number
+from starmart.operators.combine import attach_one_row
 from starmart.operators.marts import mart_facts
 from starmart.schemas import MONEY_SUM
 
-_ONE = "__one"
-
-
-def _attach(df: DataFrame, single_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row DataFrame to every row of ``df``."""
-    return df.withColumn(_ONE, F.lit(1)).join(
-        F.broadcast(single_row.withColumn(_ONE, F.lit(1))), _ONE
-    ).drop(_ONE)
+_attach = attach_one_row
 
 
 def _revenue(c: str = "price_in_usd") -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.operators import analytics, quality
+from starmart.operators.combine import attach_one_row
 from starmart.plans.build import CUSTOMER_VIEW, LTV_VIEW, PRODUCT_VIEW, StarBuild
 from starmart.schemas import ITEM_COLUMNS, MONEY_SUM, USER_COLUMNS
 from starmart.sources.tables import RawSources
@@ -192,10 +193,7 @@ def mart_revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFra
         total(b.product_mart, "product_mart_revenue"),
         total(b.ltv_mart, "ltv_mart_revenue"),
     ]
-    joined = reduce(
-        lambda a, c: a.withColumn("__k", F.lit(1)).join(F.broadcast(c.withColumn("__k", F.lit(1))), "__k").drop("__k"),
-        parts,
-    )
+    joined = reduce(attach_one_row, parts)
     return joined.select(
         "fact_rows", "fact_revenue", "customer_mart_revenue", "product_mart_revenue", "ltv_mart_revenue"
     )

@@ -91,6 +91,48 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.qualified(name))
         return self.spark.table(self.qualified(name))
 
+    def create_partitioned(self, df: DataFrame, name: str, partition_column: str) -> DataFrame:
+        """Create (or replace) table ``name`` partitioned by ``partition_column``."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+        (
+            df.write.mode("overwrite")
+            .format("parquet")
+            .option("path", self.path(name))
+            .partitionBy(partition_column)
+            .saveAsTable(self.qualified(name))
+        )
+        return self.read(name)
+
+    def overwrite_partition(self, df: DataFrame, name: str, partition_column: str, value: int) -> None:
+        """Replace exactly one partition of a partitioned table with ``df``'s rows.
+
+        A static partition overwrite: running it again with the same rows leaves
+        the same content, which makes replayed stream batches harmless. ``df``
+        holds the table's other columns; an empty ``df`` empties the partition.
+        """
+        session = df.sparkSession
+        view = f"__starmart_part_{uuid.uuid4().hex}"
+        columns = [c for c in session.table(self.qualified(name)).columns if c != partition_column]
+        df.select(*columns).createOrReplaceTempView(view)
+        try:
+            session.sql(
+                f"INSERT OVERWRITE TABLE {self.qualified(name)} "
+                f"PARTITION ({_quote(partition_column)} = {int(value)}) "
+                f"SELECT {', '.join(_quote(c) for c in columns)} FROM {_quote(view)}"
+            )
+        finally:
+            session.catalog.dropTempView(view)
+
+    def read_partitions(self, name: str, partition_column: str, session: SparkSession | None = None) -> DataFrame:
+        """Read a partitioned table through its partition folders.
+
+        Unlike a read by name, this may feed a write that overwrites another
+        partition of the same table.
+        """
+        root = self.path(name)
+        session = session or self.spark
+        return session.read.option("basePath", root).parquet(f"{root}/{partition_column}=*")
+
     def publish_view(self, name: str, select_sql: str) -> DataFrame:
         """Register a view whose SQL is re-evaluated on every read."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {select_sql}")
