@@ -18,6 +18,8 @@ _OFFSET = "__sk_offset"
 _ORDER = "__sk_order"
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
+# Smallest bucket worth its own task when spreading small inputs over cores.
+MIN_ROWS_PER_BUCKET = 20_000
 
 
 def primary_key_violations(df: DataFrame, key: str | Column, check_name: str) -> DataFrame:
@@ -96,7 +98,12 @@ def add_surrogate_key(
         bucketed = df.withColumn(_BUCKET, F.floor(order / F.lit(rows_per_bucket)))
     else:
         total = df.count()
-        n_buckets = max(1, math.ceil(total / rows_per_bucket))
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        n_buckets = max(
+            1,
+            math.ceil(total / rows_per_bucket),
+            min(2 * cores, total // MIN_ROWS_PER_BUCKET),
+        )
         if n_buckets == 1:
             bucketed = df.withColumn(_BUCKET, F.lit(0))
         else:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,18 +86,21 @@ def dedup_keep_first(
 ) -> DataFrame:
     """Keep, per key, only the row with the lowest ``order_by``.
 
-    Nulls in the key equal each other. Implemented as ``min(struct(order, *rest))``
-    per key: a hash aggregate with map-side partial aggregation, so a key that
-    holds a large share of the rows never gathers in one task. ``key_exprs``
-    optionally maps a key column to the expression to group on (for example a
-    collated comparison); the survivor keeps its own original values.
+    Nulls in the key equal each other. Written as ``row_number() == 1`` over
+    the key, which Catalyst turns into a per-task group limit before the
+    shuffle: every task forwards at most one row per key, so a key holding a
+    large share of the rows never gathers in one task. ``key_exprs``
+    optionally maps a key column to the expression to compare on (for example
+    a collated comparison); the survivor keeps its own original values.
     """
     key_exprs = key_exprs or {}
-    rest = [c for c in numbered.columns if c != order_by]
-    group_cols = [key_exprs.get(k, F.col(k)).alias(f"__k_{k}") for k in keys]
-    survivor = F.min(F.struct(F.col(order_by), *[F.col(c) for c in rest])).alias("__s")
-    kept = numbered.groupBy(*group_cols).agg(survivor)
-    return kept.select(*[F.col(f"__s.{c}").alias(c) for c in numbered.columns])
+    parts = [key_exprs.get(k, F.col(k)) for k in keys]
+    first = Window.partitionBy(*parts).orderBy(F.col(order_by))
+    return (
+        numbered.withColumn("__rn", F.row_number().over(first))
+        .where(F.col("__rn") == 1)
+        .drop("__rn")
+    )
 
 
 def removed_by_dedup(
