@@ -46,6 +46,9 @@ PROGRESS = "stream_progress"
 KNOWN_USERS = "known_user_ids"
 KNOWN_ITEMS = "known_item_ids"
 
+# Micro-batches up to this many rows broadcast their own keys into lookups.
+BROADCAST_ROWS = 2_000_000
+
 
 class StarRefresh:
     """Streaming maintenance of events, dim_date and factsales in a warehouse."""
@@ -148,58 +151,79 @@ class StarRefresh:
         return rows.where(F.col(BATCH) == F.lit(batch_id)).drop(BATCH)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch; safe to run again for the same batch id."""
+        """Apply one micro-batch; safe to run again for the same batch id.
+
+        Lookups against the large stored tables (known ids, earlier events and
+        dates, dimension users) go through the batch's own distinct keys. When
+        the batch is at most ``BROADCAST_ROWS`` rows those keys are broadcast,
+        so the stored table is scanned in place and never shuffled; larger
+        batches fall back to shuffled joins.
+        """
         session = batch.sparkSession
         wh = self.warehouse
-        prior = (
-            self._before(session, PROGRESS, batch_id)
-            .agg(F.max("max_event_id").alias("e"), F.max("max_fact_id").alias("f"))
-            .first()
-        )
-        next_event, next_fact = (prior["e"] or 0) + 1, (prior["f"] or 0) + 1
-
-        accepted, rejected = self._accept(session, batch)
-        wh.overwrite_partition(rejected, REJECTS, BATCH, batch_id)
-
-        if self.clean:
-            wh.overwrite_partition(
-                quality.quarantine_missing(accepted).select(
-                    F.lit(None).cast(T.LongType()).alias("load_seq"), "feed_seq", *EVENT_COLUMNS
-                ),
-                QUARANTINE,
-                BATCH,
-                batch_id,
+        batch = batch.persist()
+        try:
+            rows = batch.count()
+            small = F.broadcast if rows <= BROADCAST_ROWS else (lambda df: df)
+            prior = (
+                self._before(session, PROGRESS, batch_id)
+                .agg(F.max("max_event_id").alias("e"), F.max("max_fact_id").alias("f"))
+                .first()
             )
-            accepted = self._drop_repeats(session, quality.drop_missing(accepted), batch_id)
-
-        numbered = add_surrogate_key(accepted, "event_id", "feed_seq", start=next_event)
-        wh.overwrite_partition(numbered.select("event_id", "feed_seq", *EVENT_COLUMNS), EVENTS, BATCH, batch_id)
-        events = self._batch_rows(session, EVENTS, batch_id)
-
-        known_dates = self._before(session, DIM_DATE, batch_id).select("date_id")
-        new_dates = star.build_dim_date(events).join(known_dates, "date_id", "left_anti")
-        wh.overwrite_partition(new_dates, DIM_DATE, BATCH, batch_id)
-
-        dim_item = self._table(session, "dim_item")
-        dim_users = self._table(session, "dim_users")
-        rows = star.fact_rows(star.typed_purchases(events), dim_item, dim_users)
-        facts = star.number_facts(rows, start=next_fact)
-        wh.overwrite_partition(facts, FACTS, BATCH, batch_id)
-
-        stored_facts = self._batch_rows(session, FACTS, batch_id)
-        progress = attach_one_row(
-            events.agg(F.max("event_id").alias("e")), stored_facts.agg(F.max("fact_id").alias("f"))
-        )
-        progress = progress.select(
-            F.coalesce("e", F.lit(next_event - 1)).cast(T.LongType()).alias("max_event_id"),
-            F.coalesce("f", F.lit(next_fact - 1)).cast(T.LongType()).alias("max_fact_id"),
+            next_event, next_fact = (prior["e"] or 0) + 1, (prior["f"] or 0) + 1
+
+            accepted, rejected = self._accept(session, batch, small)
+            wh.overwrite_partition(rejected, REJECTS, BATCH, batch_id)
+
+            if self.clean:
+                wh.overwrite_partition(
+                    quality.quarantine_missing(accepted).select(
+                        F.lit(None).cast(T.LongType()).alias("load_seq"), "feed_seq", *EVENT_COLUMNS
+                    ),
+                    QUARANTINE,
+                    BATCH,
+                    batch_id,
+                )
+                accepted = self._drop_repeats(session, quality.drop_missing(accepted), batch_id, small)
+
+            numbered = add_surrogate_key(accepted, "event_id", "feed_seq", start=next_event)
+            wh.overwrite_partition(numbered.select("event_id", "feed_seq", *EVENT_COLUMNS), EVENTS, BATCH, batch_id)
+            events = self._batch_rows(session, EVENTS, batch_id)
+
+            batch_dates = star.build_dim_date(events)
+            known = self._before(session, DIM_DATE, batch_id).select("date_id")
+            seen = known.join(small(batch_dates.select("date_id")), "date_id")
+            wh.overwrite_partition(batch_dates.join(seen, "date_id", "left_anti"), DIM_DATE, BATCH, batch_id)
+
+            purchases = star.typed_purchases(events)
+            buyer_ids = purchases.select(F.col("__uid").alias("user_id")).where(F.col("user_id").isNotNull()).distinct()
+            dim_users = self._table(session, "dim_users").join(small(buyer_ids), "user_id")
+            dim_item = self._table(session, "dim_item")
+            facts = star.number_facts(star.fact_rows(purchases, dim_item, dim_users), start=next_fact)
+            wh.overwrite_partition(facts, FACTS, BATCH, batch_id)
+
+            stored_facts = self._batch_rows(session, FACTS, batch_id)
+            progress = attach_one_row(
+                events.agg(F.max("event_id").alias("e")), stored_facts.agg(F.max("fact_id").alias("f"))
+            )
+            progress = progress.select(
+                F.coalesce("e", F.lit(next_event - 1)).cast(T.LongType()).alias("max_event_id"),
+                F.coalesce("f", F.lit(next_fact - 1)).cast(T.LongType()).alias("max_fact_id"),
+            )
+            wh.overwrite_partition(progress, PROGRESS, BATCH, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _accept(self, session: SparkSession, batch: DataFrame, small):
+        """Split the batch into rows with known (or null) user and item ids, and the rest."""
+        def known(table: str, column: str, flag: str) -> DataFrame:
+            ids = batch.select(column).where(F.col(column).isNotNull()).distinct()
+            stored = self._table(session, table).select(column)
+            return stored.join(small(ids), column).withColumn(flag, F.lit(True))
+
+        joined = batch.join(known(KNOWN_USERS, "user_id", "__user_known"), "user_id", "left").join(
+            known(KNOWN_ITEMS, "item_id", "__item_known"), "item_id", "left"
         )
-        wh.overwrite_partition(progress, PROGRESS, BATCH, batch_id)
-
-    def _accept(self, session: SparkSession, batch: DataFrame):
-        users = self._table(session, KNOWN_USERS).select("user_id").withColumn("__user_known", F.lit(True))
-        items = self._table(session, KNOWN_ITEMS).select("item_id").withColumn("__item_known", F.lit(True))
-        joined = batch.join(users, "user_id", "left").join(items, "item_id", "left")
         user_ok = F.col("user_id").isNull() | F.col("__user_known").isNotNull()
         item_ok = F.col("item_id").isNull() | F.col("__item_known").isNotNull()
         cols = batch.columns
@@ -208,19 +232,21 @@ class StarRefresh:
         rejected = joined.where(~(user_ok & item_ok)).select(*cols, reason.alias("reason"))
         return accepted, rejected
 
-    def _drop_repeats(self, session: SparkSession, rows: DataFrame, batch_id: int) -> DataFrame:
+    def _drop_repeats(self, session: SparkSession, rows: DataFrame, batch_id: int, small) -> DataFrame:
         """Drop rows repeating a stored event or an earlier row of this batch.
 
         Within the batch the first row per dedup key by feed_seq survives; it is
         then dropped too if any stored event of an earlier batch (the initial
-        cleaned events included) has the same key, nulls equal.
+        cleaned events included) has the same key, nulls equal. The stored
+        events are probed with the batch's keys rather than joined whole.
         """
         first = quality.dedup_keep_first(rows, DEDUP_KEY, "feed_seq")
-        stored = self._before(session, EVENTS, batch_id).select(
-            *[F.col(k).alias(f"__s_{k}") for k in DEDUP_KEY]
-        )
-        cond = [first[k].eqNullSafe(stored[f"__s_{k}"]) for k in DEDUP_KEY]
-        return first.join(stored, cond, "left_anti")
+        keys = first.select(*[F.col(k).alias(f"__b_{k}") for k in DEDUP_KEY])
+        stored = self._before(session, EVENTS, batch_id).select(*DEDUP_KEY)
+        probe = [stored[k].eqNullSafe(keys[f"__b_{k}"]) for k in DEDUP_KEY]
+        hits = stored.join(small(keys), probe).select(*[f"__b_{k}" for k in DEDUP_KEY]).distinct()
+        again = [first[k].eqNullSafe(hits[f"__b_{k}"]) for k in DEDUP_KEY]
+        return first.join(hits, again, "left_anti")
 
     # ---- reading the maintained tables ---------------------------------
 
