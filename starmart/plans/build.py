@@ -16,6 +16,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.functions import integer_id
 from starmart.operators import checks, constraints, marts, quality, star
@@ -30,6 +31,12 @@ CASE_ACCENT_INSENSITIVE = "UNICODE_CI_AI"
 EVENTS_TABLE = "events"
 QUARANTINE_TABLE = "events_with_missing_country"
 PROFILE_TABLE = "MissingValuesSummary"
+# Tables the streaming refresh appends to. They are stored partitioned by
+# batch_id, the batch build being batch -1, so a stream can take over the
+# stored star in place; the build itself reads only its own batch.
+BATCH_COLUMN = "batch_id"
+BUILD_BATCH = -1
+STREAMED_TABLES = (EVENTS_TABLE, QUARANTINE_TABLE, "dim_date", "factsales")
 CUSTOMER_VIEW = "CustomerPurchaseSummary"
 PRODUCT_VIEW = "SalesByItemCategory"
 LTV_VIEW = "UserLTVSummary"
@@ -59,7 +66,19 @@ class StarBuild:
     def _store(self, df: DataFrame, name: str) -> DataFrame:
         if self.warehouse is None:
             return df
-        return self.warehouse.write(df, name + self._suffix)
+        if name not in STREAMED_TABLES:
+            return self.warehouse.write(df, name + self._suffix)
+        columns = df.columns
+        provenance = []
+        if name in (EVENTS_TABLE, QUARANTINE_TABLE):
+            # Rows appended later by the stream carry their feed sequence number.
+            provenance = [F.lit(None).cast(T.LongType()).alias("feed_seq")]
+        stored = self.warehouse.create_partitioned(
+            df.select(*columns, *provenance, F.lit(BUILD_BATCH).alias(BATCH_COLUMN)),
+            name + self._suffix,
+            BATCH_COLUMN,
+        )
+        return stored.where(F.col(BATCH_COLUMN) == F.lit(BUILD_BATCH)).select(*columns)
 
     # ---- cleaning -------------------------------------------------------
 

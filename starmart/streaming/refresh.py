@@ -27,10 +27,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.operators import marts, quality, star
+from starmart.operators import quality, star
 from starmart.operators.combine import attach_one_row
 from starmart.operators.constraints import add_surrogate_key
-from starmart.plans.build import CUSTOMER_VIEW, LTV_VIEW, PRODUCT_VIEW, StarBuild
+from starmart.plans.build import StarBuild
 from starmart.schemas import DEDUP_KEY, EVENT_COLUMNS, EVENT_FEED
 from starmart.sources.warehouse import Warehouse
 
@@ -62,49 +62,36 @@ class StarRefresh:
 
     @classmethod
     def initialize(cls, build: StarBuild, clean: bool = False) -> "StarRefresh":
-        """Store the build's star as batch -1 of the maintained tables.
+        """Take over the build's stored star as batch -1 of the maintained tables.
 
-        Also stores the known raw user and item ids used to accept feed rows,
-        and publishes the marts as views over the maintained fact.
+        The build stores events, the quarantine, dim_date and factsales
+        partitioned by batch, so nothing is copied: this only makes sure they
+        exist, stores the known raw user and item ids used to accept feed rows
+        and the id counters, and publishes the marts as views over the fact.
         """
-        if build.warehouse is None:
+        wh = build.warehouse
+        if wh is None:
             raise ValueError("the streaming refresh needs a warehouse")
-        # A fresh run folder in the same database: the maintained tables take
-        # over the names while the build's stored stages stay readable.
-        wh = Warehouse(build.warehouse.spark, database=build.warehouse.database)
-        initial = F.lit(INITIAL_BATCH)
-        events = build.cleaned.select(
-            "event_id", F.lit(None).cast(T.LongType()).alias("feed_seq"), *EVENT_COLUMNS
-        )
-        wh.create_partitioned(events.withColumn(BATCH, initial), EVENTS, BATCH)
-        wh.create_partitioned(build.dim_date.withColumn(BATCH, initial), DIM_DATE, BATCH)
-        wh.create_partitioned(build.fact.withColumn(BATCH, initial), FACTS, BATCH)
-        quarantine = build.quarantined.select(
-            "load_seq", F.lit(None).cast(T.LongType()).alias("feed_seq"), *EVENT_COLUMNS
-        )
-        wh.create_partitioned(quarantine.withColumn(BATCH, initial), QUARANTINE, BATCH)
-        rejects = build.sources.events.sparkSession.createDataFrame([], EVENT_FEED).withColumn(
-            "reason", F.lit(None).cast(T.StringType())
-        )
-        wh.create_partitioned(rejects.withColumn(BATCH, initial), REJECTS, BATCH)
+        if build.collated:
+            raise ValueError("the streaming refresh maintains the binary-compared build")
+        spark = wh.spark
+        build.write_quarantine()
+        cleaned, fact = build.cleaned, build.fact
+        build.dim_date, build.dim_item, build.dim_users
+        build.publish_marts()
+        rejects = spark.createDataFrame([], EVENT_FEED).withColumn("reason", F.lit(None).cast(T.StringType()))
+        wh.create_partitioned(rejects.withColumn(BATCH, F.lit(INITIAL_BATCH)), REJECTS, BATCH)
         progress = attach_one_row(
-            build.fact.agg(F.max("fact_id").alias("max_fact_id")),
-            build.cleaned.agg(F.max("event_id").alias("max_event_id")),
-        )
-        progress = progress.select(
-            F.coalesce("max_event_id", F.lit(0)).cast(T.LongType()).alias("max_event_id"),
-            F.coalesce("max_fact_id", F.lit(0)).cast(T.LongType()).alias("max_fact_id"),
+            cleaned.agg(F.max("event_id").alias("e")), fact.agg(F.max("fact_id").alias("f"))
+        ).select(
+            F.coalesce("e", F.lit(0)).cast(T.LongType()).alias("max_event_id"),
+            F.coalesce("f", F.lit(0)).cast(T.LongType()).alias("max_fact_id"),
+            F.lit(INITIAL_BATCH).alias(BATCH),
         )
-        wh.create_partitioned(progress.withColumn(BATCH, initial), PROGRESS, BATCH)
+        wh.create_partitioned(progress, PROGRESS, BATCH)
         wh.write(build.sources.users.select("user_id").where(F.col("user_id").isNotNull()).distinct(), KNOWN_USERS)
         wh.write(build.sources.items.select("item_id").where(F.col("item_id").isNotNull()).distinct(), KNOWN_ITEMS)
-        wh.write(build.dim_item, "dim_item")
-        wh.write(build.dim_users, "dim_users")
-        fact_t, item_t, user_t = wh.qualified(FACTS), wh.qualified("dim_item"), wh.qualified("dim_users")
-        wh.publish_view(CUSTOMER_VIEW, marts.customer_purchase_summary_sql(fact_t))
-        wh.publish_view(PRODUCT_VIEW, marts.sales_by_item_category_sql(fact_t, item_t))
-        wh.publish_view(LTV_VIEW, marts.user_ltv_summary_sql(fact_t, user_t))
-        return cls(build.sources.events.sparkSession, wh, clean=clean)
+        return cls(spark, wh, clean=clean)
 
     @property
     def checkpoint(self) -> str:
