@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import calendar_columns, integer_id
@@ -52,25 +52,20 @@ def latest_event_per_user(cleaned: DataFrame) -> DataFrame:
     """Most recent cleaned event of any type per integer user id.
 
     Latest date wins, null dates rank lowest, ties go to the highest event_id.
-    A max over a struct ordered (date, event_id, ...) is an aggregate with
-    map-side partial aggregation, so a user owning a large share of events
-    still sends one row per task through the shuffle.
+    Written as ``row_number() == 1`` per user, which Catalyst runs with a
+    per-task group limit before the shuffle, so a user owning a large share of
+    the events still sends one row per task through the exchange.
     Columns: user_id, event_id, country, device, type, date.
     """
-    latest = F.max(F.struct("date", "event_id", "country", "device", "type")).alias("__l")
+    latest = Window.partitionBy("user_id").orderBy(F.desc_nulls_last("date"), F.desc("event_id"))
     return (
-        cleaned.withColumn("__uid", integer_id("user_id"))
-        .where(F.col("__uid").isNotNull())
-        .groupBy("__uid")
-        .agg(latest)
-        .select(
-            F.col("__uid").alias("user_id"),
-            F.col("__l.event_id").alias("event_id"),
-            F.col("__l.country").alias("country"),
-            F.col("__l.device").alias("device"),
-            F.col("__l.type").alias("type"),
-            F.col("__l.date").alias("date"),
+        cleaned.select(
+            integer_id("user_id").alias("user_id"), "event_id", "country", "device", "type", "date"
         )
+        .where(F.col("user_id").isNotNull())
+        .withColumn("__rn", F.row_number().over(latest))
+        .where(F.col("__rn") == 1)
+        .drop("__rn")
     )
 
 

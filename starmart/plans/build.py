@@ -160,8 +160,15 @@ class StarBuild:
 
     @cached_property
     def fact(self) -> DataFrame:
-        """The sales fact, fact_id 1..N in event_id order, stored as factsales."""
+        """The sales fact, fact_id 1..N in event_id order, stored as factsales.
+
+        The joined rows are staged once before numbering, which reads them
+        twice (per-bucket counts, then the numbered rows); this keeps the
+        dimension joins from running twice.
+        """
         rows = star.fact_rows(self.purchases, self.dim_item, self.dim_users)
+        if self.warehouse is not None:
+            rows = self.warehouse.write(rows, "factsales_staged" + self._suffix)
         return self._store(star.number_facts(rows, **self._bucket_kw), "factsales")
 
     @cached_property
