@@ -201,15 +201,24 @@ class StarBuild:
     def ltv_mart(self) -> DataFrame:
         return marts.user_ltv_summary(self.dim_users, self.fact)
 
-    def publish_marts(self) -> dict[str, DataFrame]:
-        """Register the three marts as views over the stored tables.
-
-        Requires a warehouse; the views read the stored fact and dimensions by
-        name, so rows appended to the fact later show without republishing.
+    def publish_marts(self, materialize: bool = False) -> dict[str, DataFrame]:
+        """Register the three marts by name over the stored tables.
+
+        Requires a warehouse. By default each mart is a view that reads the
+        stored fact and dimensions by name, so rows appended to the fact later
+        show without republishing. ``materialize=True`` stores each mart as a
+        table instead: a snapshot that is cheap to read and must be
+        republished after the fact changes.
         """
         if self.warehouse is None:
             raise ValueError("publishing marts needs a warehouse")
         wh = self.warehouse
+        if materialize:
+            return {
+                CUSTOMER_VIEW: wh.write(self.customer_mart, CUSTOMER_VIEW + self._suffix),
+                PRODUCT_VIEW: wh.write(self.product_mart, PRODUCT_VIEW + self._suffix),
+                LTV_VIEW: wh.write(self.ltv_mart, LTV_VIEW + self._suffix),
+            }
         self.fact, self.dim_item, self.dim_users  # make sure the tables exist
         fact_t = wh.qualified("factsales" + self._suffix)
         item_t = wh.qualified("dim_item" + self._suffix)

@@ -57,6 +57,14 @@ class Warehouse:
         self.run_dir = f"{base}/{database}/run-{uuid.uuid4().hex}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
 
+    def _drop(self, name: str) -> None:
+        """Drop whatever object holds ``name`` (a table or a view) in the database."""
+        q = self.qualified(name)
+        if not self.spark.catalog.tableExists(q):
+            return
+        kind = self.spark.catalog.getTable(f"{self.database}.{name}").tableType
+        self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} IF EXISTS {q}")
+
     def qualified(self, name: str) -> str:
         return f"{_quote(self.database)}.{_quote(name)}"
 
@@ -82,7 +90,7 @@ class Warehouse:
             writer.saveAsTable(self.qualified(name))
         else:
             if mode == "overwrite":
-                self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+                self._drop(name)
             writer.saveAsTable(self.qualified(name))
         return self.read(name)
 
@@ -93,7 +101,7 @@ class Warehouse:
 
     def create_partitioned(self, df: DataFrame, name: str, partition_column: str) -> DataFrame:
         """Create (or replace) table ``name`` partitioned by ``partition_column``."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+        self._drop(name)
         (
             df.write.mode("overwrite")
             .format("parquet")
@@ -135,5 +143,8 @@ class Warehouse:
 
     def publish_view(self, name: str, select_sql: str) -> DataFrame:
         """Register a view whose SQL is re-evaluated on every read."""
+        q = self.qualified(name)
+        if self.spark.catalog.tableExists(q) and self.spark.catalog.getTable(f"{self.database}.{name}").tableType != "VIEW":
+            self._drop(name)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {select_sql}")
         return self.spark.table(self.qualified(name))

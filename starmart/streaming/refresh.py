@@ -23,6 +23,8 @@ No watermark is used, so late events are kept.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,15 +55,32 @@ BROADCAST_ROWS = 2_000_000
 class StarRefresh:
     """Streaming maintenance of events, dim_date and factsales in a warehouse."""
 
-    def __init__(self, spark: SparkSession, warehouse: Warehouse, clean: bool = False) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        warehouse: Warehouse,
+        clean: bool = False,
+        as_of: datetime.date | None = None,
+        fill_dates: bool = True,
+    ) -> None:
+        """``clean`` quarantines and dedups feed rows before appending.
+
+        ``as_of`` stamps every appended fact's date_id with that day's
+        midnight instead of the event time (month, day and weekday still come
+        from the event), reproducing an insert-time stamp; the default keeps
+        the event time, as the batch build does. ``fill_dates=False`` appends
+        new dates without their calendar columns.
+        """
         self.spark = spark
         self.warehouse = warehouse
         self.clean = clean
+        self.as_of = as_of
+        self.fill_dates = fill_dates
 
     # ---- setup ----------------------------------------------------------
 
     @classmethod
-    def initialize(cls, build: StarBuild, clean: bool = False) -> "StarRefresh":
+    def initialize(cls, build: StarBuild, clean: bool = False, **options) -> "StarRefresh":
         """Take over the build's stored star as batch -1 of the maintained tables.
 
         The build stores events, the quarantine, dim_date and factsales
@@ -91,7 +110,7 @@ class StarRefresh:
         wh.create_partitioned(progress, PROGRESS, BATCH)
         wh.write(build.sources.users.select("user_id").where(F.col("user_id").isNotNull()).distinct(), KNOWN_USERS)
         wh.write(build.sources.items.select("item_id").where(F.col("item_id").isNotNull()).distinct(), KNOWN_ITEMS)
-        return cls(spark, wh, clean=clean)
+        return cls(spark, wh, clean=clean, **options)
 
     @property
     def checkpoint(self) -> str:
@@ -180,13 +199,22 @@ class StarRefresh:
             batch_dates = star.build_dim_date(events)
             known = self._before(session, DIM_DATE, batch_id).select("date_id")
             seen = known.join(small(batch_dates.select("date_id")), "date_id")
-            wh.overwrite_partition(batch_dates.join(seen, "date_id", "left_anti"), DIM_DATE, BATCH, batch_id)
+            new_dates = batch_dates.join(seen, "date_id", "left_anti")
+            if not self.fill_dates:
+                new_dates = new_dates.select(
+                    "date_id", *[F.lit(None).cast(new_dates.schema[c].dataType).alias(c) for c in new_dates.columns[1:]]
+                )
+            wh.overwrite_partition(new_dates, DIM_DATE, BATCH, batch_id)
 
             purchases = star.typed_purchases(events)
             buyer_ids = purchases.select(F.col("__uid").alias("user_id")).where(F.col("user_id").isNotNull()).distinct()
             dim_users = self._table(session, "dim_users").join(small(buyer_ids), "user_id")
             dim_item = self._table(session, "dim_item")
-            facts = star.number_facts(star.fact_rows(purchases, dim_item, dim_users), start=next_fact)
+            rows = star.fact_rows(purchases, dim_item, dim_users)
+            if self.as_of is not None:
+                stamp = datetime.datetime.combine(self.as_of, datetime.time())
+                rows = rows.withColumn("date_id", F.lit(stamp).cast(T.TimestampNTZType()))
+            facts = star.number_facts(rows, start=next_fact)
             wh.overwrite_partition(facts, FACTS, BATCH, batch_id)
 
             stored_facts = self._batch_rows(session, FACTS, batch_id)

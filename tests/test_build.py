@@ -117,3 +117,17 @@ def test_conflicting_and_padded_ids_are_rejected(spark):
     assert rejects == {("7", "conflict"), ("1", "conflict")}
     assert ("x1", "not_integer") in {(r["key_value"], r["reason"]) for r in b.item_rejects.collect()}
     assert 1 not in {r["user_id"] for r in b.dim_users.collect()}
+
+
+def test_marts_published_as_views_and_tables(spark):
+    import uuid
+
+    from starmart.sources.warehouse import Warehouse
+
+    wh = Warehouse(spark, database=f"marts_{uuid.uuid4().hex[:8]}")
+    b = StarBuild(sources(spark), wh)
+    views = b.publish_marts()
+    tables = b.publish_marts(materialize=True)
+    for name, view in views.items():
+        assert sorted(view.collect()) == sorted(tables[name].collect())
+    assert sorted(spark.table(wh.qualified("UserLTVSummary")).collect()) == sorted(b.ltv_mart.collect())

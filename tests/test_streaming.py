@@ -105,3 +105,17 @@ def test_cleaning_variant_drops_repeats_and_quarantines(spark):
     assert [(r["fact_id"], r["price_in_usd"]) for r in facts] == [(5, Decimal("3.00")), (6, Decimal("60.00"))]
     quarantined = refresh.table("events_with_missing_country").where(F.col("feed_seq").isNotNull())
     assert [r["feed_seq"] for r in quarantined.collect()] == [11]
+
+
+def test_insert_time_stamp_and_bare_dates(spark):
+    import datetime as dt
+
+    wh = Warehouse(spark, database=f"stream_test_{uuid.uuid4().hex[:8]}")
+    refresh = StarRefresh.initialize(StarBuild(sources(spark), wh), as_of=dt.date(2021, 3, 1), fill_dates=False)
+    folder = _feed_folder(spark)
+    _stage(spark, folder, feed_rows()[:1], 0)
+    refresh.run(f"{folder}/delivery-*/*.parquet")
+    fact = refresh.appended(FACTS).first()
+    assert fact["date_id"] == dt.datetime(2021, 3, 1) and fact["day_of_week"] == "Monday" and fact["day"] == 1
+    new_date = refresh.appended(DIM_DATE).first()
+    assert new_date["date_id"] == dt.datetime(2021, 2, 1, 8) and new_date["year"] is None
