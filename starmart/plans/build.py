@@ -126,6 +126,8 @@ class StarBuild:
 
     @cached_property
     def dim_item(self) -> DataFrame:
+        """Item dimension, stored as dim_item; rejected ids stored beside it."""
+        self._store(self._dim_item_and_rejects[1], "dim_item_rejects")
         return self._store(self._dim_item_and_rejects[0], "dim_item")
 
     @property
@@ -138,6 +140,8 @@ class StarBuild:
 
     @cached_property
     def dim_users(self) -> DataFrame:
+        """User dimension, stored as dim_users; rejected ids stored beside it."""
+        self._store(self._dim_users_and_rejects[1], "dim_users_rejects")
         return self._store(self._dim_users_and_rejects[0], "dim_users")
 
     @property

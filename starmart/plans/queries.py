@@ -370,8 +370,7 @@ def star_schema_build(spark: SparkSession, source_dir: str) -> DataFrame:
     wh.write(b.key_violations(), "pk_violations")
     wh.write(b.reference_violations(), "fk_violations")
     wh.write(b.schema_violations(), "schema_violations")
-    wh.write(b.item_rejects, "dim_item_rejects")
-    wh.write(b.user_rejects, "dim_users_rejects")
+    wh.write(b.unmatched_purchases, "unmatched_purchases")
     b.publish_marts()
     return quality.row_counts(written).select(F.col("stage").alias("table_name"), "row_count")
 
@@ -385,9 +384,12 @@ def _same_rows(a: DataFrame, b: DataFrame) -> bool:
 def table_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store each warehouse table by name, read it back and compare.
 
-    The build's tables are computed once into one warehouse, then written
-    again by name into a second database and read back; ``same_rows`` is a
-    multiset comparison of the two, with names and types.
+    The build's tables are computed once, then written by name into a second
+    database and read back. ``same_rows`` holds when the rows read back equal
+    the written rows as a multiset with the same names and types, a second
+    write in replace mode leaves the same content, and a write in append
+    mode doubles the row count. ``row_count`` is the count read back after
+    the replace.
     """
     b = open_build(spark, source_dir)
     tables = {
@@ -402,8 +404,12 @@ def table_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     target = Warehouse(spark, database=b.warehouse.database + "_roundtrip")
     rows = []
     for name, df in tables.items():
-        back = target.write(df, name, mode="overwrite")
-        rows.append((name, back.count(), _same_rows(df, back)))
+        first = _same_rows(df, target.write(df, name, mode="overwrite"))
+        replaced = target.write(df, name, mode="overwrite")
+        n = replaced.count()
+        second = _same_rows(df, replaced)
+        appended = target.write(df, name, mode="append").count() == 2 * n
+        rows.append((name, n, first and second and appended))
     schema = T.StructType(
         [
             T.StructField("table_name", T.StringType()),
@@ -422,9 +428,10 @@ def fact_partitioned_write(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     b = open_build(spark, source_dir)
     ym = F.coalesce(F.date_format("date_id", "yyyy-MM"), F.lit("none"))
-    stored = b.warehouse.write(
-        b.fact.withColumn("year_month", ym), "factsales_by_month", partition_by=["year_month"]
-    )
+    by_month = b.fact.withColumn("year_month", ym)
+    b.warehouse.write(by_month, "factsales_by_month", partition_by=["year_month"])
+    # Writing again replaces the partitions rather than adding to them.
+    stored = b.warehouse.write(by_month, "factsales_by_month", partition_by=["year_month"])
     return stored.groupBy("year_month").agg(
         F.count(F.lit(1)).alias("fact_rows"),
         F.sum("price_in_usd").cast(MONEY_SUM).alias("revenue"),
