@@ -305,3 +305,45 @@ def sales_trend(fact: DataFrame, grain: str, by: tuple[str, ...] = ()) -> DataFr
             *by,
         )
     raise ValueError(f"unknown grain {grain!r}")
+
+
+# The shopping funnel, in order: the event types a session moves through.
+FUNNEL_STEPS = ["add_to_cart", "begin_checkout", "add_shipping_info", "add_payment_info", "purchase"]
+
+
+def funnel_conversion(cleaned: DataFrame, steps: list[str] = FUNNEL_STEPS) -> DataFrame:
+    """Sessions and users reaching each funnel step, and step-to-step conversion.
+
+    Over cleaned events with a session; a session is a distinct (user_id,
+    ga_session_id) pair and reaches a step when it has an event of that type
+    (exact text). Columns: step_number, step, sessions, users,
+    share_of_first (sessions / sessions at step 1) and
+    conversion_from_previous (sessions / sessions at the previous step).
+    """
+    spark = cleaned.sparkSession
+    order = spark.createDataFrame(list(enumerate(steps, start=1)), "step_number int, step string")
+    reached = (
+        cleaned.where(F.col("ga_session_id").isNotNull() & F.col("type").isin(steps))
+        .groupBy(F.col("type").alias("step"))
+        .agg(
+            F.count_distinct(F.struct("user_id", "ga_session_id")).alias("sessions"),
+            F.count_distinct("user_id").alias("users"),
+        )
+    )
+    funnel = order.join(reached, "step", "left").select(
+        "step_number",
+        "step",
+        F.coalesce("sessions", F.lit(0)).cast(T.LongType()).alias("sessions"),
+        F.coalesce("users", F.lit(0)).cast(T.LongType()).alias("users"),
+    )
+    by_step = Window.orderBy("step_number")
+    first = F.first("sessions").over(by_step.rowsBetween(Window.unboundedPreceding, 0))
+    previous = F.lag("sessions").over(by_step)
+    return funnel.select(
+        "step_number",
+        "step",
+        "sessions",
+        "users",
+        F.try_divide(F.col("sessions").cast("double"), first.cast("double")).alias("share_of_first"),
+        F.try_divide(F.col("sessions").cast("double"), previous.cast("double")).alias("conversion_from_previous"),
+    )

@@ -370,6 +370,20 @@ PRODUCT_SALES_TREND_DAILY = _W + f"""
 SELECT CAST(date_id AS DATE) AS sales_day, item_id, count(*) AS units, sum(price_in_usd) AS revenue
 FROM {_DATED} GROUP BY 1, 2"""
 
+FUNNEL_CONVERSION = _W + """,
+steps(step_number, step) AS (VALUES (1, 'add_to_cart'), (2, 'begin_checkout'), (3, 'add_shipping_info'),
+                                    (4, 'add_payment_info'), (5, 'purchase')),
+reached AS (
+  SELECT type AS step, count(DISTINCT (user_id, ga_session_id)) AS sessions, count(DISTINCT user_id) AS users
+  FROM cleaned WHERE ga_session_id IS NOT NULL GROUP BY type),
+funnel AS (
+  SELECT s.step_number, s.step, coalesce(r.sessions, 0) AS sessions, coalesce(r.users, 0) AS users
+  FROM steps s LEFT JOIN reached r ON s.step = r.step)
+SELECT step_number, step, sessions, users,
+       sessions / nullif(first_value(sessions) OVER (ORDER BY step_number), 0) AS share_of_first,
+       sessions / nullif(lag(sessions) OVER (ORDER BY step_number), 0) AS conversion_from_previous
+FROM funnel"""
+
 STAR_SCHEMA_BUILD = _W + """
 SELECT 'MissingValuesSummary' AS table_name, 16 AS row_count
 UNION ALL SELECT 'events_with_missing_country', (SELECT count(*) FROM site_events) - (SELECT count(*) FROM kept)
@@ -441,6 +455,7 @@ QUERIES = {
     "sales_by_weekday": SALES_BY_WEEKDAY,
     "category_sales_trend_monthly": CATEGORY_SALES_TREND_MONTHLY,
     "product_sales_trend_daily": PRODUCT_SALES_TREND_DAILY,
+    "funnel_conversion": FUNNEL_CONVERSION,
     "star_schema_build": STAR_SCHEMA_BUILD,
     "table_roundtrip": TABLE_ROUNDTRIP,
     "fact_partitioned_write": FACT_PARTITIONED_WRITE,

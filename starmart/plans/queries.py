@@ -255,6 +255,11 @@ def sessions_per_user(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.sessions_per_user(open_build(spark, source_dir).cleaned)
 
 
+def funnel_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions reaching each shopping-funnel step and the conversion between steps."""
+    return analytics.funnel_conversion(open_build(spark, source_dir).cleaned)
+
+
 def distinct_sessions_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.distinct_sessions_approx(open_build(spark, source_dir).cleaned)
 
@@ -339,6 +344,7 @@ def analytics_plan_report(spark: SparkSession, source_dir: str) -> DataFrame:
         "sales_trend_weekly": analytics.sales_trend(b.fact, "week"),
         "sales_trend_monthly": analytics.sales_trend(b.fact, "month"),
         "sales_by_weekday": analytics.sales_trend(b.fact, "weekday"),
+        "funnel_conversion": analytics.funnel_conversion(b.cleaned),
     }
     parts = [
         df.select(F.lit(name).alias("analysis"), F.to_json(F.struct(*df.columns)).alias("result"))
