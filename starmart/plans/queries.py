@@ -381,6 +381,52 @@ def star_schema_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.row_counts(written).select(F.col("stage").alias("table_name"), "row_count")
 
 
+def run_pipeline(
+    spark: SparkSession,
+    events_csv: str,
+    items_csv: str,
+    users_csv: str,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """The whole job from the CSV exports: load, check, clean, model, publish.
+
+    Loads the three exports by position (bad lines stored as reject tables),
+    uses each event's line number as its load order, then runs the batch
+    build as ``star_schema_build`` does. Returns one row per stored table with
+    its row count, the CSV reject tables included.
+    """
+    from starmart.sources import csv as csv_source
+
+    wh = warehouse or Warehouse(spark)
+    events, event_rejects = csv_source.load_events(spark, events_csv)
+    items, item_rejects = csv_source.load_items(spark, items_csv)
+    users, user_rejects = csv_source.load_users(spark, users_csv)
+    loaded = RawSources(
+        events=wh.write(events.withColumnRenamed("line_no", "load_seq"), "events_raw"),
+        items=wh.write(items, "items_raw"),
+        users=wh.write(users, "users_raw"),
+    )
+    b = StarBuild(loaded, wh)
+    written = {
+        "events_csv_rejects": wh.write(event_rejects, "events_csv_rejects"),
+        "items_csv_rejects": wh.write(item_rejects, "items_csv_rejects"),
+        "users_csv_rejects": wh.write(user_rejects, "users_csv_rejects"),
+        "MissingValuesSummary": b.write_missing_profile(),
+        "events_with_missing_country": b.write_quarantine(),
+        "events": b.cleaned,
+        "dim_users": b.dim_users,
+        "dim_item": b.dim_item,
+        "dim_date": b.dim_date,
+        "factsales": b.fact,
+    }
+    wh.write(b.key_violations(), "pk_violations")
+    wh.write(b.reference_violations(), "fk_violations")
+    wh.write(b.schema_violations(), "schema_violations")
+    wh.write(b.unmatched_purchases, "unmatched_purchases")
+    b.publish_marts()
+    return quality.row_counts(written).select(F.col("stage").alias("table_name"), "row_count")
+
+
 def _same_rows(a: DataFrame, b: DataFrame) -> bool:
     if [(f.name, f.dataType) for f in a.schema.fields] != [(f.name, f.dataType) for f in b.schema.fields]:
         return False
