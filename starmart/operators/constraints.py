@@ -91,7 +91,8 @@ def add_surrogate_key(
     as ids 1..N), so fixed-width ranges of ``rows_per_bucket`` values bound
     every bucket and no sampling pass is needed. Otherwise bucket bounds are
     approximate quantiles of the column, so gaps in the values cannot crowd
-    many rows into one bucket.
+    many rows into one bucket; sizing them runs two small aggregate jobs
+    (a count, then the quantiles of the one column) when this is called.
     """
     order = F.col(order_by)
     if dense_order:
