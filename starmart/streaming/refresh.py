@@ -118,23 +118,32 @@ class StarRefresh:
 
     # ---- running --------------------------------------------------------
 
-    def start(self, feed_path: str, max_files_per_trigger: int | None = None):
-        """Start the stream over ``feed_path`` and process what is there.
-
-        Uses an available-now trigger: all files present are processed in
-        micro-batches, then the query stops. Restarting with the same
-        warehouse resumes from its checkpoint.
+    def start(
+        self,
+        feed_path: str,
+        max_files_per_trigger: int | None = None,
+        trigger_interval: str | None = None,
+    ):
+        """Start the stream over ``feed_path`` (a folder or a glob of Parquet files).
+
+        By default an available-now trigger processes every file present in
+        micro-batches and stops; ``trigger_interval`` (such as '1 minute')
+        keeps the query running and picks up new files as they land.
+        Restarting with the same warehouse resumes from its checkpoint.
         """
         reader = self.spark.readStream.schema(EVENT_FEED)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return (
+        writer = (
             reader.parquet(feed_path)
             .writeStream.foreachBatch(self.process_batch)
             .option("checkpointLocation", self.checkpoint)
-            .trigger(availableNow=True)
-            .start()
         )
+        if trigger_interval:
+            writer = writer.trigger(processingTime=trigger_interval)
+        else:
+            writer = writer.trigger(availableNow=True)
+        return writer.start()
 
     def run(self, feed_path: str, max_files_per_trigger: int | None = None) -> None:
         """Process every file in ``feed_path`` and wait until done."""
