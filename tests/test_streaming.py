@@ -80,6 +80,7 @@ def test_replayed_batch_adds_nothing(spark):
 def test_unknown_ids_are_rejected(spark):
     refresh = _fresh(spark)
     folder = _feed_folder(spark)
+    # Made-up feed rows: an unknown user, a zero-padded item id, a null item.
     rows = [
         (1, 0, "99", "900", "US", "mobile", "purchase", "10", None),
         (2, 0, "1", "901", "US", "mobile", "purchase", "099", None),
