@@ -223,7 +223,8 @@ class StarBuild:
                 PRODUCT_VIEW: wh.write(self.product_mart, PRODUCT_VIEW + self._suffix),
                 LTV_VIEW: wh.write(self.ltv_mart, LTV_VIEW + self._suffix),
             }
-        self.fact, self.dim_item, self.dim_users  # make sure the tables exist
+        # The views read these tables by name; a stage is stored on first access.
+        _ = (self.fact, self.dim_item, self.dim_users)
         fact_t = wh.qualified("factsales" + self._suffix)
         item_t = wh.qualified("dim_item" + self._suffix)
         user_t = wh.qualified("dim_users" + self._suffix)

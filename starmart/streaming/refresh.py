@@ -96,7 +96,8 @@ class StarRefresh:
         spark = wh.spark
         build.write_quarantine()
         cleaned, fact = build.cleaned, build.fact
-        build.dim_date, build.dim_item, build.dim_users
+        # The batches read these dimensions; a stage is stored on first access.
+        _ = (build.dim_date, build.dim_item, build.dim_users)
         build.publish_marts()
         rejects = spark.createDataFrame([], EVENT_FEED).withColumn("reason", F.lit(None).cast(T.StringType()))
         wh.create_partitioned(rejects.withColumn(BATCH, F.lit(INITIAL_BATCH)), REJECTS, BATCH)
