@@ -55,7 +55,8 @@ class Warehouse:
         self.database = database
         base = root.rstrip("/") if root else storage_root(spark) + "/starmart-warehouse"
         self.run_dir = f"{base}/{database}/run-{uuid.uuid4().hex}"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
+        location = f"{base}/{database}/catalog.db".replace("'", "\\'")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)} LOCATION '{location}'")
 
     def _drop(self, name: str) -> None:
         """Drop whatever object holds ``name`` (a table or a view) in the database."""
