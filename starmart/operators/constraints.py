@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _BUCKET = "__sk_bucket"
+# Name of the load-order bucket column added by ``order_buckets``.
+BUCKET_COLUMN = _BUCKET
 _OFFSET = "__sk_offset"
 _ORDER = "__sk_order"
 
@@ -71,28 +73,19 @@ def _as_key_text(c: Column) -> Column:
     return c.cast(T.StringType())
 
 
-def add_surrogate_key(
+def order_buckets(
     df: DataFrame,
-    name: str,
     order_by: str,
-    start: int = 1,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     dense_order: bool = False,
 ) -> DataFrame:
-    """Number rows start, start+1, ... without gaps in ascending ``order_by``.
+    """Add a bucket number that grows with ``order_by`` (numeric).
 
-    ``order_by`` must be a numeric column with unique values. The work is
-    spread over value-range buckets: each bucket is numbered by a window sorted
-    within the bucket, and offsets come from a running sum over the small
-    per-bucket count table, broadcast back (its size is bounded by the number
-    of buckets). A global ``row_number()`` would run in a single task.
-
-    With ``dense_order`` the values are known to be near-dense integers (such
-    as ids 1..N), so fixed-width ranges of ``rows_per_bucket`` values bound
-    every bucket and no sampling pass is needed. Otherwise bucket bounds are
-    approximate quantiles of the column, so gaps in the values cannot crowd
-    many rows into one bucket; sizing them runs two small aggregate jobs
-    (a count, then the quantiles of the one column) when this is called.
+    Every row of bucket b precedes every row of bucket b + 1 in the order, so
+    an ordered computation can run per bucket and be stitched together from
+    a small per-bucket table. Buckets are value ranges: fixed-width with
+    ``dense_order``, else bounded by approximate quantiles (two small jobs
+    size them: a count, then the quantiles of the one column).
     """
     order = F.col(order_by)
     if dense_order:
@@ -118,6 +111,34 @@ def add_surrogate_key(
             bucketed = bucketizer.transform(
                 df.withColumn(_ORDER, order.cast(T.DoubleType()))
             ).drop(_ORDER)
+    return bucketed
+
+
+def add_surrogate_key(
+    df: DataFrame,
+    name: str,
+    order_by: str,
+    start: int = 1,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    dense_order: bool = False,
+) -> DataFrame:
+    """Number rows start, start+1, ... without gaps in ascending ``order_by``.
+
+    ``order_by`` must be a numeric column with unique values. The work is
+    spread over value-range buckets: each bucket is numbered by a window sorted
+    within the bucket, and offsets come from a running sum over the small
+    per-bucket count table, broadcast back (its size is bounded by the number
+    of buckets). A global ``row_number()`` would run in a single task.
+
+    With ``dense_order`` the values are known to be near-dense integers (such
+    as ids 1..N), so fixed-width ranges of ``rows_per_bucket`` values bound
+    every bucket and no sampling pass is needed. Otherwise bucket bounds are
+    approximate quantiles of the column, so gaps in the values cannot crowd
+    many rows into one bucket; sizing them runs two small aggregate jobs
+    (a count, then the quantiles of the one column) when this is called.
+    """
+    order = F.col(order_by)
+    bucketed = order_buckets(df, order_by, rows_per_bucket, dense_order)
     counts = bucketed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("__sk_n"))
     running = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

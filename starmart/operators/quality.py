@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions import is_missing, percent_half_up
+from starmart.operators.constraints import BUCKET_COLUMN, order_buckets
 from starmart.schemas import DEDUP_KEY, EVENT_COLUMNS
 
 
@@ -170,3 +171,38 @@ def row_counts(stages: dict[str, DataFrame]) -> DataFrame:
         for stage, df in stages.items()
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+def late_arrivals(
+    events: DataFrame,
+    min_hours: float = 1.0,
+    order_by: str = "load_seq",
+    rows_per_bucket: int | None = None,
+) -> DataFrame:
+    """Events that arrived after an event dated at least ``min_hours`` later.
+
+    For each row, ``newest_before`` is the latest date among rows earlier in
+    load order. That running maximum is computed per load-order bucket with a
+    window inside the bucket, plus the maximum carried over from all earlier
+    buckets, taken from a small per-bucket table that is broadcast back (its
+    size is bounded by the bucket count). Null dates are never late and never
+    count as newest. Columns: load_seq, date, newest_before, hours_late.
+    """
+    kw = {"rows_per_bucket": rows_per_bucket} if rows_per_bucket else {}
+    base = events.select(order_by, "date")
+    bucketed = order_buckets(base, order_by, **kw)
+    earlier = Window.orderBy(BUCKET_COLUMN).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        bucketed.groupBy(BUCKET_COLUMN)
+        .agg(F.max("date").alias("__bucket_max"))
+        .select(BUCKET_COLUMN, F.max("__bucket_max").over(earlier).alias("__carried"))
+    )
+    within = Window.partitionBy(BUCKET_COLUMN).orderBy(order_by).rowsBetween(Window.unboundedPreceding, -1)
+    newest = F.greatest(F.col("__carried"), F.max("date").over(within))
+    rows = bucketed.join(F.broadcast(carried), BUCKET_COLUMN).select(
+        order_by, "date", newest.alias("newest_before")
+    )
+    lag_seconds = F.expr("timestampdiff(SECOND, date, newest_before)")
+    return rows.where(lag_seconds >= F.lit(int(min_hours * 3600))).select(
+        order_by, "date", "newest_before", (lag_seconds / F.lit(3600.0)).alias("hours_late")
+    )

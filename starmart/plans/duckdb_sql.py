@@ -115,6 +115,13 @@ DUPLICATE_EVENTS = _W + """
 SELECT user_id, ga_session_id, country, device, type, item_id, date, count(*) AS duplicate_count
 FROM kept GROUP BY ALL HAVING count(*) > 1"""
 
+LATE_ARRIVALS = """
+SELECT load_seq, date, newest_before, date_diff('second', date, newest_before) / 3600.0 AS hours_late
+FROM (SELECT load_seq, date,
+             max(date) OVER (ORDER BY load_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before
+      FROM site_events)
+WHERE date_diff('second', date, newest_before) >= 3600"""
+
 DUPLICATE_ITEM_ROWS = """
 SELECT item_id, name, brand, variant, category, price_in_usd, count(*) AS duplicate_count
 FROM catalog_items GROUP BY ALL HAVING count(*) > 1"""
@@ -415,6 +422,7 @@ QUERIES = {
     "dedup_removed_events": DEDUP_REMOVED_EVENTS,
     "country_conflict_duplicates": COUNTRY_CONFLICT_DUPLICATES,
     "duplicate_events": DUPLICATE_EVENTS,
+    "late_arrivals": LATE_ARRIVALS,
     "duplicate_item_rows": DUPLICATE_ITEM_ROWS,
     "duplicate_user_rows": DUPLICATE_USER_ROWS,
     "duplicate_item_keys": DUPLICATE_ITEM_KEYS,

@@ -74,6 +74,11 @@ def duplicate_events(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.duplicate_events(open_build(spark, source_dir, store=False).kept)
 
 
+def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw events exported at least an hour after a later-dated event."""
+    return quality.late_arrivals(RawSources.from_dir(spark, source_dir).events)
+
+
 def duplicate_item_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Catalog lines repeated in all columns, with their counts."""
     return quality.duplicate_rows(RawSources.from_dir(spark, source_dir).items, ITEM_COLUMNS)

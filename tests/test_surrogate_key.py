@@ -38,3 +38,27 @@ def test_negative_and_huge_values(spark):
     values = [-(2**62), -5, 0, 3, 2**62, 2**63 - 1]
     got = _check(spark, values, rows_per_bucket=2)
     assert [n for _, n in got] == [1, 2, 3, 4, 5, 6]
+
+
+def test_late_arrivals_across_buckets_match_brute_force(spark):
+    import datetime as dt
+
+    from starmart.operators.quality import late_arrivals
+
+    rng = random.Random(11)
+    base = dt.datetime(2020, 11, 1)
+    rows, t = [], 0
+    for i in range(1500):
+        t += rng.randrange(0, 600)
+        late = rng.random() < 0.05
+        when = None if rng.random() < 0.02 else base + dt.timedelta(seconds=t - (rng.randrange(3600, 90000) if late else 0))
+        rows.append((i * 2 + 1, when))
+    df = spark.createDataFrame(rows, "load_seq long, date timestamp_ntz").repartition(5)
+    got = sorted((r["load_seq"], r["hours_late"]) for r in late_arrivals(df, rows_per_bucket=60).collect())
+    expected, newest = [], None
+    for seq, when in rows:
+        if when is not None and newest is not None and (newest - when).total_seconds() >= 3600:
+            expected.append((seq, (newest - when).total_seconds() / 3600.0))
+        if when is not None and (newest is None or when > newest):
+            newest = when
+    assert got == expected
