@@ -75,6 +75,14 @@ def test_replayed_batch_adds_nothing(spark):
     _stage(spark, folder, rows[2:], 1)
     StarRefresh(spark, refresh.warehouse).run(f"{folder}/delivery-*/*.parquet")
     assert refresh.table(FACTS).count() == 7
+    # Events and dates equal those of an uninterrupted run over the same feed.
+    straight = _fresh(spark)
+    other = _feed_folder(spark)
+    _stage(spark, other, rows[:2], 0)
+    _stage(spark, other, rows[2:], 1)
+    straight.run(f"{other}/delivery-*/*.parquet", max_files_per_trigger=1)
+    for name in (EVENTS, DIM_DATE, FACTS):
+        assert sorted(refresh.table(name).collect()) == sorted(straight.table(name).collect())
 
 
 def test_unknown_ids_are_rejected(spark):
