@@ -68,3 +68,19 @@ class DigestIndex:
         kept = groups.select("digest", "group_size").hint("merge").join(self.rows(), "digest")
         first_here = (F.col("delivery") == delivery) & F.col("doc_id").eqNullSafe(F.col("keep_id"))
         return marked.join(kept, "digest").select("doc_id", "keep_id", "group_size", first_here.alias("kept"), "digest")
+
+
+def drop_copies(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text is new to the index.
+
+    Of equal texts the smallest doc_id stays, and of rows that repeat both
+    doc_id and text, one. Without ``index``, an empty one is used.
+    """
+    found = (index or DigestIndex(docs.sparkSession)).add(docs).where("kept")
+
+    def key(digest: Column) -> Column:
+        return F.concat(F.hex(digest), F.lit(":"), F.coalesce(F.col("doc_id").cast("long").cast("string"), F.lit("")))
+
+    kept = found.select(key(F.col("digest")).alias("__copy_key")).distinct()
+    rows = docs.withColumn("__copy_key", key(text_digest(F.col("text"))))
+    return rows.join(kept, "__copy_key").dropDuplicates(["__copy_key"]).select(*docs.columns)

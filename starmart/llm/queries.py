@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, exact_dedup, language_id, packing, token_files, toxicity, vector_search
+from starmart.llm import bpe, exact_dedup, language_id, near_dedup, packing, repeats, token_files, toxicity, vector_search
 from starmart.llm.chunks import read_tokenizer
 from starmart.llm.storage import documents
 
@@ -48,6 +48,16 @@ def bpe_round_trip(spark: SparkSession, directory: str) -> DataFrame:
     )
 
 
+def near_copies(spark: SparkSession, directory: str) -> DataFrame:
+    """Each document with its group of near duplicates."""
+    return near_dedup.near_duplicates(documents(spark, directory))
+
+
+def repeated_passages(spark: SparkSession, directory: str) -> DataFrame:
+    """Each document with what is left after removing passages of earlier ones."""
+    return repeats.remove_repeats(documents(spark, directory)).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def token_file_contents(spark: SparkSession, directory: str) -> DataFrame:
     """All documents written as token files and read back, with each one's position."""
     manifest = token_files.write_token_files(documents(spark, directory), word_tokenizer(), end_id=2)

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from starmart.llm.samples import labelled_sample
 
 LETTERS, WIDTH, STEP, DECAY = 64, 16, 8, 0.7
 THRESHOLD = 0.7
+LOWEST = -10.0
 
 
 def _classes() -> np.ndarray:
@@ -137,13 +139,20 @@ def fit_machine(insults: list[str], clean: list[str], landmarks: list[str], clas
     w = np.zeros(z.shape[1])
     ridge = np.eye(len(w))
     ridge[-1, -1] = 1e-6
-    for _ in range(30):
+
+    def loss(v: np.ndarray) -> float:
+        return float(v @ ridge @ v + balance @ np.maximum(0, 1 - y * (z @ v)) ** 2)
+
+    for _ in range(60):  # Newton steps, halved until the loss falls
         active = y * (z @ w) < 1
         za = z[active] * balance[active][:, None]
-        new = np.linalg.solve(ridge + z[active].T @ za, za.T @ y[active])
-        if np.allclose(new, w, atol=1e-6):
+        step = np.linalg.solve(ridge + z[active].T @ za, za.T @ y[active]) - w
+        size_of_step = 1.0
+        while size_of_step > 1e-6 and loss(w + size_of_step * step) > loss(w):
+            size_of_step /= 2
+        w = w + size_of_step * step
+        if size_of_step * np.abs(step).max() < 1e-6:
             break
-        w = 0.5 * w + 0.5 * new
     beta = root @ w[:-1]
     weights = np.zeros(LETTERS**3)
     for m in range(len(marks)):
@@ -167,6 +176,18 @@ def _word_counts(sample: DataFrame) -> DataFrame:
     return each.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
 
 
+def telling_words(counts: pd.DataFrame) -> list[str]:
+    """Words whose toxic documents can't be chance, most frequent first.
+
+    At least 19 in 20 documents with the word are toxic, and if labels were
+    dealt at random, fewer than one word in a hundred such lists would pass.
+    """
+    by_chance = counts["toxic"].sum() / max(1, counts["toxic"].sum() + counts["clean"].sum())
+    least = np.log(100 * max(1, len(counts))) / -np.log(min(0.99, max(0.01, by_chance)))
+    found = counts[(counts["toxic"] >= least) & (counts["toxic"] >= 19 * counts["clean"])]
+    return found.sort_values(["toxic", "word"], ascending=[False, True])["word"].tolist()[:1500]
+
+
 def train(labelled: DataFrame, per_label: int = 3000, landmarks: int = 240) -> ToxicityModel:
     """Learn from doc_id, text and toxic (0 or 1); null labels are ignored.
 
@@ -177,7 +198,7 @@ def train(labelled: DataFrame, per_label: int = 3000, landmarks: int = 240) -> T
     """
     sample = labelled_sample(labelled.select("doc_id", F.col("text").cast("string"), F.col("toxic").cast("int")), "toxic", per_label)
     counts = _word_counts(sample).toPandas()
-    insults = counts[(counts["toxic"] >= 4) & (counts["toxic"] >= 19 * counts["clean"])].sort_values(["toxic", "word"], ascending=[False, True])["word"].tolist()[:1500]
+    insults = telling_words(counts)
     clean = counts[counts["clean"] > 0].sort_values(["clean", "word"], ascending=[False, True])["word"].tolist()
     if not insults or not clean:
         return ToxicityModel(np.zeros(LETTERS**3, np.float32), -1.0)
@@ -204,43 +225,71 @@ def calibrated(model: ToxicityModel, margins: np.ndarray, toxic: np.ndarray) ->
     return ToxicityModel(model.weights, model.bias, float(ends[k] + ends[k + 1]) / 2, 4 / max(0.2, float(gap[k])))
 
 
-def document_margins(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """doc_id and margin of the most insulting word; a text without letters has -10.
+class DocumentScorer:
+    """Margins of whole texts, remembering words across batches."""
+
+    def __init__(self, model: ToxicityModel) -> None:
+        self._model, self._classes = model, _classes()
+        self._margins, self._letters = Growing(np.float32), Growing(np.int32)
+        self._index = ChunkIndex(self._learn, self._forget)
+
+    def _learn(self, words: list[str]) -> None:
+        self._margins.extend(np.maximum(self._model.margins(words, self._classes), LOWEST))
+        self._letters.extend(np.array([ord(w) if len(w) == 1 else 0 for w in words], np.int32))
+
+    def _forget(self) -> None:
+        self._margins.clear()
+        self._letters.clear()
+
+    def margins(self, texts: pa.Array) -> np.ndarray:
+        """Margin of each text's most insulting word; ``LOWEST`` without letters.
+
+        Runs of four or more single letters (an insult spelt with spaces)
+        also count as one word.
+        """
+        chunks, offsets = self._index.numbers(texts)
+        most = np.full(len(texts), LOWEST, np.float64)
+        full = np.flatnonzero(np.diff(offsets))
+        if len(full):
+            most[full] = np.maximum.reduceat(self._margins.values[chunks], offsets[full])
+        letters = self._letters.values[chunks]
+        # No run crosses texts: each text's chunks are followed by a gap.
+        owner = np.repeat(np.arange(len(texts)), np.diff(offsets))
+        spelt = np.zeros(len(chunks) + len(texts) + 1, np.int32)
+        spelt[np.arange(len(chunks)) + owner + 1] = letters
+        edges = np.flatnonzero(np.diff(spelt > 0)) + 1
+        runs = [(b, e) for b, e in edges.reshape(-1, 2).tolist() if e - b > 3]
+        if runs:
+            words = ["".join(map(chr, spelt[b:e])) for b, e in runs]
+            gaps = offsets[1:] + np.arange(len(texts)) + 1
+            np.maximum.at(most, np.searchsorted(gaps, [b for b, _ in runs]), self._model.margins(words, self._classes))
+        return most
 
-    Runs of four or more single letters (an insult spelt with spaces) also
-    count as one word.
-    """
+
+def document_margins(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """doc_id and margin of every row."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, known = _classes(), shared.value
-        margins, letter = Growing(np.float32), Growing(np.int32)
+        scorer = DocumentScorer(shared.value)
+        for batch in batches:
+            for part in slices(batch):
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(scorer.margins(part.column("text")))], names=["doc_id", "margin"])
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, margin double")
 
-        def learn(words: list[str]) -> None:
-            margins.extend(np.maximum(known.margins(words, classes), -10))
-            letter.extend(np.array([ord(w) if len(w) == 1 else 0 for w in words], np.int32))
 
-        index = ChunkIndex(learn, lambda: (margins.clear(), letter.clear()))
+def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that are not predicted toxic."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = DocumentScorer(shared.value)
         for batch in batches:
             for part in slices(batch):
-                chunks, offsets = index.numbers(part.column("text"))
-                owner = np.repeat(np.arange(part.num_rows), np.diff(offsets))
-                most = np.full(part.num_rows, -10, np.float32)
-                full = np.flatnonzero(np.diff(offsets))
-                if len(full):
-                    most[full] = np.maximum.reduceat(margins.values[chunks], offsets[full])
-                spelt = letter.values[chunks]
-                single = np.concatenate([[False], spelt > 0, [False]])
-                begins, ends = np.flatnonzero(single[1:] & ~single[:-1]), np.flatnonzero(single[:-1] & ~single[1:])
-                runs = [(b, e) for b, e in zip(begins.tolist(), ends.tolist()) if e - b > 3]
-                if runs:
-                    cut = [(b, e, d) for b, e in runs for d in range(owner[b], owner[e - 1] + 1)]
-                    pieces = [(max(b, offsets[d]), min(e, offsets[d + 1]), d) for b, e, d in cut]
-                    words = ["".join(map(chr, spelt[b:e])) for b, e, _ in pieces]
-                    np.maximum.at(most, [d for _, _, d in pieces], known.margins(words, classes))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(most.astype(np.float64))], names=["doc_id", "margin"])
+                yield part.filter(pa.array(scorer.margins(part.column("text")) < shared.value.threshold))
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, margin double")
+    return docs.mapInArrow(run, docs.schema)
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
