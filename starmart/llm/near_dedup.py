@@ -30,7 +30,7 @@ TREES, ROOT = 24, 3  # each tree starts at another ROOT hashes of the signature
 HASHES = TREES * ROOT
 NEIGHBOURS = 32
 #: Signature agreement from which a pair is checked, and from which it is almost surely a link.
-MAYBE, SURELY = 0.57, 0.92
+MAYBE, SURELY = 0.57, 0.85
 FACTORS = np.random.default_rng(7).integers(1, 2**31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -149,11 +149,38 @@ def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
                 good = [100 * c >= percent * (len(x) + len(y) - c) for c, x, y in zip(common, left, right)]
                 yield part.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    with_a = pairs.select("a", "b").join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-    with_both = with_a.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+    with_a = pairs.select("a", "b").hint("merge").join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+    with_both = with_a.hint("merge").join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
     return with_both.select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
 
 
+def _confirmed_links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Confirmed pairs that join the same documents as all confirmed pairs would.
+
+    Three rounds: each document's likely link to the smallest doc_id (else its
+    surest one), then the surest pair between any two groups found, then every
+    pair that still lies between two groups.
+    """
+    likely = F.col("alike") >= 0.8
+    ends = pairs.select("a", "b", "alike", F.explode(F.array("a", "b")).alias("end"))
+    rank = F.struct(likely, F.when(likely, -F.col("a")), "alike", -F.col("b"), "a", "b")
+    tried = stored(ends.groupBy("end").agg(F.max(rank).alias("p")).select("p.a", "p.b").distinct(), "tried")
+    links = stored(confirmed(tried, texts, percent), "confirmed")
+    for last in (False, True):
+        groups = connected_components(links)
+        rest = pairs.join(tried, ["a", "b"], "left_anti")
+        for end in ("a", "b"):
+            rest = rest.join(groups.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}")), end, "left")
+        low, high = F.coalesce("group_a", "a"), F.coalesce("group_b", "b")
+        rest = rest.where(low != high).select("a", "b", "alike", F.least(low, high).alias("low"), F.greatest(low, high).alias("high"))
+        if not last:
+            rest = rest.groupBy("low", "high").agg(F.max(F.struct("alike", "a", "b")).alias("p")).select("p.a", "p.b")
+        rest = stored(rest.select("a", "b"), "tried")
+        links = links.unionAll(stored(confirmed(rest, texts, percent), "confirmed"))
+        tried = tried.unionAll(rest)
+    return links
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Group documents whose shingle sets are at least ``percent`` % alike.
 
@@ -165,29 +192,17 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     no part. Rows that repeat a doc_id should have the same text: the doc_id
     is one document, and its rows are marked alike.
 
-    Documents with equal sets are represented by one of them. Of the proposed
-    pairs, each document's surest is confirmed first; then all those that
-    would still join two groups.
+    Documents with equal sets are represented by one of them.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     signed = stored(docs.mapInArrow(_sign, "doc_id long, n_shingles long, digest binary, signature binary"), "signatures")
     present = signed.where("doc_id is not null and digest is not null")
     leaders = stored(present.groupBy("digest").agg(F.min(F.struct("doc_id", "signature")).alias("first")).select("digest", "first.*"), "leaders")
     pairs = stored(candidate_pairs(leaders.select("doc_id", "signature")), "pairs")
+    # Sort-merge joins at any size: texts are too large to broadcast.
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.join(involved, "doc_id", "left_semi")
-
-    ends = pairs.select("a", "b", "alike", F.explode(F.array("a", "b")).alias("end"))
-    surest = ends.groupBy("end").agg(F.max(F.struct("alike", -F.col("a"), -F.col("b"), "a", "b")).alias("p")).select("p.a", "p.b").distinct()
-    surest = stored(surest, "surest")
-    links = stored(confirmed(surest, texts, percent), "links")
-    groups = connected_components(links)
-    rest = pairs.select("a", "b").join(surest, ["a", "b"], "left_anti")
-    for end in ("a", "b"):
-        rest = rest.join(groups.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}")), end, "left")
-    apart = F.coalesce("group_a", "a") != F.coalesce("group_b", "b")
-    more = stored(confirmed(stored(rest.where(apart).select("a", "b"), "rest"), texts, percent), "links")
-    groups = connected_components(links.unionAll(more))
+    texts = stored(docs.hint("merge").join(involved, "doc_id", "left_semi"), "texts")
+    groups = connected_components(_confirmed_links(pairs, texts, percent))
 
     members = leaders.select("digest", F.col("doc_id").alias("leader")).join(groups.withColumnRenamed("node", "leader"), "leader", "left")
     members = members.select("digest", F.coalesce("component", "leader").alias("component_id"))

@@ -28,11 +28,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.llm.storage import new_folder, stored
+from starmart.llm.storage import free_shuffle_files, new_folder, stored
 
 #: A perfect difference set: its differences give every remainder modulo PERIOD.
 PERIOD, COVER = 21, (3, 6, 7, 12, 14)
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 SEGMENT = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 BYTES = np.random.default_rng(11).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -232,6 +232,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, rest: Column | None = None
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     carried = docs.select("doc_id", "text", (F.lit(None) if rest is None else rest).cast("string").alias("rest"))
     _blocks(carried).write.option("path", new_folder(spark, "blocks")).bucketBy(tasks, "block").sortBy("block").saveAsTable(table)
+    free_shuffle_files(spark)
     blocks = spark.table(table)
     buckets = max(1, blocks.count())
 
@@ -271,6 +272,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, rest: Column | None = None
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "rest"])
 
     first = answered(names_of(blocks, lambda s, row: s.samples()[1], SAMPLE_BITS), Names.shared, "first")
+    free_shuffle_files(spark)
     with_first = blocks.join(first, "block", "left")
     second = answered(names_of(with_first, lambda s, row: s.remaining(dict(row["first"] or ()))[1], 64), Names.earlier, "second")
     return with_first.join(second, "block", "left").mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, rest string")

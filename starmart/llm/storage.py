@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,3 +28,13 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
 def documents(spark: SparkSession, directory: str) -> DataFrame:
     return spark.read.parquet(f"{directory.rstrip('/')}/documents.parquet")
+
+
+def free_shuffle_files(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished jobs now.
+
+    It deletes them once the JVM finds that nothing refers to the shuffle any
+    more, which may otherwise be long after a large job's result was stored.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
