@@ -142,11 +142,14 @@ def ltv_revenue_relationship(ltv_mart: DataFrame) -> DataFrame:
         F.var_samp(y).alias("__vy"),
         F.avg(x).alias("__mx"),
         F.avg(y).alias("__my"),
+        # Rounding can leave a constant a tiny variance, so compare its ends.
+        (F.min(x) < F.max(x)).alias("__x_varies"),
+        (F.min(y) < F.max(y)).alias("__y_varies"),
     )
     enough = F.col("buyers") >= 2
-    slope = F.when(enough & (F.col("__vx") > 0), F.col("__cov") / F.col("__vx"))
+    slope = F.when(enough & F.col("__x_varies"), F.col("__cov") / F.col("__vx"))
     corr = F.when(
-        enough & (F.col("__vx") > 0) & (F.col("__vy") > 0),
+        enough & F.col("__x_varies") & F.col("__y_varies"),
         F.col("__cov") / F.sqrt(F.col("__vx") * F.col("__vy")),
     )
     return stats.select(
@@ -209,7 +212,7 @@ def ltv_by_country(dim_users: DataFrame, approximate: bool = False) -> DataFrame
         qs = F.percentile(ltv, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
     agg = dim_users.groupBy("country").agg(
         F.count(F.lit(1)).alias("users"),
-        F.avg(ltv).cast(T.DoubleType()).alias("mean_ltv"),
+        F.avg(ltv.cast(T.DoubleType())).alias("mean_ltv"),
         F.min(ltv).alias("min_ltv"),
         qs.alias("__q"),
         F.max(ltv).alias("max_ltv"),

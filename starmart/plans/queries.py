@@ -349,6 +349,8 @@ def analytics_plan_report(spark: SparkSession, source_dir: str) -> DataFrame:
         "sales_trend_weekly": analytics.sales_trend(b.fact, "week"),
         "sales_trend_monthly": analytics.sales_trend(b.fact, "month"),
         "sales_by_weekday": analytics.sales_trend(b.fact, "weekday"),
+        "product_sales_trend_daily": analytics.sales_trend(b.fact, "day", by=("item_id",)),
+        "category_sales_trend_monthly": analytics.sales_trend(b.fact, "month", by=("category",)),
         "funnel_conversion": analytics.funnel_conversion(b.cleaned),
     }
     parts = [

@@ -96,9 +96,13 @@ class Warehouse:
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:
-        """Read a stored table of this run by its files."""
+        """Read a stored table of this run by its files.
+
+        The rows stay the same when a later build takes over the name.
+        """
         self.spark.catalog.refreshTable(self.qualified(name))
-        return self.spark.table(self.qualified(name))
+        schema = self.spark.table(self.qualified(name)).schema
+        return self.spark.read.schema(schema).parquet(self.path(name))
 
     def create_partitioned(self, df: DataFrame, name: str, partition_column: str) -> DataFrame:
         """Create (or replace) table ``name`` partitioned by ``partition_column``."""
