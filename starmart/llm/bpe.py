@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -160,6 +161,12 @@ class BpeModel:
         return np.array([i for ids in found for i in ids], np.uint32), np.array([len(ids) for ids in found], np.int64)
 
 
+@lru_cache(maxsize=1)
+def bpe_encoder(tokenizer_json: str) -> ChunkEncoder:
+    """One encoder for all tasks of a Python worker: they share the chunks it has met."""
+    return ChunkEncoder(BpeModel(tokenizer_json).encode_chunks)
+
+
 class Decoder:
     """Text of token ids: the tokens as the vocabulary writes them, with a space between.
 
@@ -196,7 +203,7 @@ def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(BpeModel(tokenizer_json).encode_chunks)
+        encoder = bpe_encoder(tokenizer_json)
         for batch in batches:
             for part in slices(batch):
                 ids, counts = encoder.encode(part.column("text"))

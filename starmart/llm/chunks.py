@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +52,13 @@ class ChunkIndex:
         """(number of each chunk, offsets of each text's chunks); null is empty."""
         split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         offsets = split.offsets.to_numpy().astype(np.int64)
-        coded = split.flatten().dictionary_encode()
+        offsets -= offsets[0]
+        flat = split.flatten()
+        full = pc.binary_length(flat).to_numpy() > 0
+        if not full.all():  # Arrow gives an empty chunk before leading and after trailing white space
+            offsets = np.concatenate([[0], np.cumsum(full)])[offsets]
+            flat = flat.filter(pa.array(full))
+        coded = flat.dictionary_encode()
         words = coded.dictionary.to_pylist()
         if len(self._known) > MOST_CHUNKS:
             self._known.clear()
@@ -61,7 +68,7 @@ class ChunkIndex:
             self._learn(new)
             self._known.update(zip(new, range(len(self._known), len(self._known) + len(new))))
         known = np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))
-        return known[coded.indices.to_numpy()], offsets - offsets[0]
+        return known[coded.indices.to_numpy()], offsets
 
 
 class Growing:
@@ -167,6 +174,12 @@ class LibraryEncoder:
         return self._encode_each(pc.fill_null(texts, "").to_pylist())
 
 
+@lru_cache(maxsize=1)
+def library_encoder(tokenizer_json: str) -> LibraryEncoder:
+    """One encoder for all tasks of a Python worker: they share the chunks it has met."""
+    return LibraryEncoder(tokenizer_json)
+
+
 def with_end_id(ids: np.ndarray, counts: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The same ids with ``end_id`` after each text's."""
     counts = counts + 1

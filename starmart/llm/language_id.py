@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ LETTER_FACTORS = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4
 HASH_FACTORS = tuple(np.uint64(x) for x in (0x27D4EB2F165667C5, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F))
 
 
+@lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
     return np.frombuffer(bytes(chr(c).isalpha() for c in range(0x110000)), bool)
 

@@ -13,6 +13,7 @@ Signatures only propose pairs. Links are confirmed on the full shingle sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -62,6 +63,12 @@ class Shingler:
         return out
 
 
+@lru_cache(maxsize=1)
+def _shingler() -> Shingler:
+    """One for all tasks of a Python worker: they share the words it has met."""
+    return Shingler()
+
+
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
     """MinHash signature of each non-empty set, 16 bits for each hash function."""
     flat = (np.concatenate(sets) >> np.uint64(16)).astype(np.uint32)
@@ -74,7 +81,7 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    shingler = Shingler()
+    shingler = _shingler()
     for batch in batches:
         for part in slices(batch):
             sets = shingler.sets(part.column("text"))
@@ -141,7 +148,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets reach the similarity."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler()
+        shingler = _shingler()
         for batch in batches:
             for part in slices(batch, "text_a"):
                 left, right = shingler.sets(part.column("text_a")), shingler.sets(part.column("text_b"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.chunks import LibraryEncoder, binary_pieces, slices, with_end_id
+from starmart.llm.chunks import binary_pieces, library_encoder, slices, with_end_id
 from starmart.llm.storage import new_folder
 
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long"
@@ -46,7 +46,7 @@ def pack(docs: DataFrame, tokenizer_json: str, end_id: int, longest: int = 2048)
         raise ValueError("longest must be a power of two")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = LibraryEncoder(tokenizer_json)
+        encoder = library_encoder(tokenizer_json)
         for batch in batches:
             for part in slices(batch):
                 ids, totals = with_end_id(*encoder.encode(part.column("text")), end_id)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,5 +37,7 @@ def free_shuffle_files(spark: SparkSession) -> None:
     It deletes them once the JVM finds that nothing refers to the shuffle any
     more, which may otherwise be long after a large job's result was stored.
     """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(2):  # what the first round lets go of may hold more
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(0.5)

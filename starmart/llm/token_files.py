@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.chunks import LibraryEncoder, binary_pieces, slices, with_end_id
+from starmart.llm.chunks import binary_pieces, library_encoder, slices, with_end_id
 from starmart.llm.storage import new_folder, stored
 
 SKIPPABLE_DOCUMENTS, SKIPPABLE_SEEK_TABLE, SEEKABLE = 0x184D2A5D, 0x184D2A5E, 0x8F92EAB1
@@ -117,7 +117,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int, folder:
     folder = folder or new_folder(docs.sparkSession, "tokens")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, out, first, last, n = LibraryEncoder(tokenizer_json), None, None, None, 0
+        encoder, out, first, last, n = library_encoder(tokenizer_json), None, None, None, 0
         system, root = _open(folder)
         part = TaskContext.get().partitionId()
         name = f"part-{part:06d}-{uuid.uuid4().hex}.zst"

@@ -13,6 +13,7 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,7 @@ THRESHOLD = 0.7
 LOWEST = -10.0
 
 
+@lru_cache(maxsize=1)
 def _classes() -> np.ndarray:
     """Letter class of each code point: 0 for no letter, 1-26 for a-z, the rest spread over 27-63."""
     out = np.array([27 + c % 37 if chr(c).isalpha() else 0 for c in range(0x110000)], np.int32)
