@@ -157,7 +157,7 @@ class LibraryEncoder:
         for k in range(0, len(chunks), 20_000):
             part = chunks[k : k + 20_000]
             if self._mark and not any(self._mark[1] in c for c in part):
-                found = np.array(self._tokenizer.encode(self._mark[1].join(part), add_special_tokens=False).ids, np.uint32)
+                found = np.array(self._tokenizer.encode_batch_fast([self._mark[1].join(part)], add_special_tokens=False)[0].ids, np.uint32)
                 marks = found == self._mark[0]
                 ends = np.concatenate([np.flatnonzero(marks), [len(found)]])
                 found, n = found[~marks], np.diff(ends, prepend=-1) - 1

@@ -60,15 +60,16 @@ def windows(words: list[str], classes: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def norms(rows: np.ndarray) -> np.ndarray:
     """Square root of each row's kernel value with itself."""
-    n = len(rows)
-    same = [[(rows[:, i] == rows[:, j]) & (rows[:, i] > 0) for j in range(WIDTH)] for i in range(WIDTH)]
-    tails = np.ones((WIDTH + 1, WIDTH + 1, n), np.float32)
-    for level in range(3):
+    n, used = len(rows), int((rows > 0).sum(axis=1).max(initial=0))
+    same = [[(rows[:, i] == rows[:, j]) & (rows[:, i] > 0) for j in range(used)] for i in range(used)]
+    tails = np.ones((used + 1, used + 1, n), np.float32)
+    total = np.zeros(n, np.float32)
+    for _ in range(3):
         total = np.zeros(n, np.float32)
         longer = np.zeros_like(tails)
-        for i in range(WIDTH):
+        for i in range(used):
             run = np.zeros(n, np.float32)
-            for j in range(WIDTH):
+            for j in range(used):
                 hit = DECAY * DECAY * np.where(same[i][j], tails[i, j], 0)
                 total += hit
                 run = DECAY * run + hit
