@@ -99,11 +99,31 @@ def _bounds(names: np.ndarray, buckets: int, bits: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(names, limits), [len(names)]])
 
 
+def stable_order(names: np.ndarray) -> np.ndarray:
+    """Places of the names in sorted order, equal names by place.
+
+    Each number sorted holds a name's high bits and its place, which is several
+    times faster than sorting places. Names alike in those bits are rare.
+    """
+    if not len(names):
+        return np.zeros(0, np.int64)
+    spread = names - names.min()
+    places = np.uint64((1 << len(names).bit_length()) - 1)
+    high = spread << np.uint64(64 - int(spread.max()).bit_length()) if spread.any() else spread
+    packed = np.sort((high & ~places) | np.arange(len(names), dtype=np.uint64))
+    order, high = (packed & places).astype(np.int64), packed & ~places
+    ordered = names[order]
+    for mixed in np.unique(high[1:][ordered[1:] < ordered[:-1]]):
+        run = slice(*(int(np.searchsorted(high, mixed, side)) for side in ("left", "right")))
+        order[run] = order[run][np.argsort(ordered[run], kind="stable")]
+    return order
+
+
 class Names:
     """A block's names in sorted order, and which positions an earlier document repeats."""
 
     def __init__(self, names: np.ndarray, documents: np.ndarray) -> None:
-        self._order = np.argsort(names, kind="stable")
+        self._order = stable_order(names)
         ordered = names[self._order]
         first = np.ones(len(names), bool)
         first[1:] = ordered[1:] != ordered[:-1]
