@@ -93,36 +93,22 @@ def sessions_per_user(cleaned: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def distinct_sessions_approx(cleaned: DataFrame, rsd: float = 0.01, exact_below: int = 150) -> DataFrame:
+def distinct_sessions_approx(cleaned: DataFrame, log2_entries: int = 14) -> DataFrame:
     """Events and approximate distinct (user, session) pairs per (country, device).
 
-    A HyperLogLog sketch per group bounds memory for any group size. Groups
-    whose estimate is below ``exact_below`` are recounted exactly: their
-    distinct pairs are few by definition, so the exact count is cheap and
-    small counts come out exact.
+    One theta sketch per group bounds memory for any group size. A sketch holds
+    2^``log2_entries`` hashes, so it counts exactly up to that many pairs and
+    has a standard error of about 0.8% beyond. Tasks sketch their own rows before the
+    shuffle, so large groups cost one sketch per task.
     """
-    base = cleaned.where(F.col("ga_session_id").isNotNull()).select(
-        "country", "device", F.struct("user_id", "ga_session_id").alias("__pair")
-    )
-    est = base.groupBy("country", "device").agg(
-        F.count(F.lit(1)).alias("exact_events"),
-        F.approx_count_distinct("__pair", rsd).alias("__approx"),
-    )
-    small = est.where(F.col("__approx") < exact_below).select(
-        F.col("country").alias("__c"), F.col("device").alias("__d")
-    )
-    cond = [base["country"].eqNullSafe(small["__c"]), base["device"].eqNullSafe(small["__d"])]
-    exact = (
-        base.join(small, cond, "left_semi")
-        .groupBy(F.col("country").alias("__c"), F.col("device").alias("__d"))
-        .agg(F.count_distinct("__pair").alias("__exact"))
-    )
-    cond2 = [est["country"].eqNullSafe(exact["__c"]), est["device"].eqNullSafe(exact["__d"])]
-    return est.join(exact, cond2, "left").select(
-        "country",
-        "device",
-        "exact_events",
-        F.coalesce(F.col("__exact"), F.col("__approx")).cast(T.LongType()).alias("approx_sessions"),
+    pair = F.xxhash64("user_id", "ga_session_id")
+    return (
+        cleaned.where(F.col("ga_session_id").isNotNull())
+        .groupBy("country", "device")
+        .agg(
+            F.count(F.lit(1)).alias("exact_events"),
+            F.theta_sketch_estimate(F.theta_sketch_agg(pair, log2_entries)).alias("approx_sessions"),
+        )
     )
 
 

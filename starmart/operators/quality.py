@@ -157,8 +157,12 @@ def users_without_events(dim_users: DataFrame, cleaned_user_ids: DataFrame) -> D
 
 
 def inactive_users(dim_users: DataFrame, cleaned_user_ids: DataFrame) -> DataFrame:
-    """Dimension users with no cleaned event: user_id, ltv, date."""
-    active = cleaned_user_ids.select("user_id").where(F.col("user_id").isNotNull())
+    """Dimension users with no cleaned event: user_id, ltv, date.
+
+    Event users are reduced to distinct ids first: Spark can't split the right
+    side of an anti-join, and one user may own many events.
+    """
+    active = cleaned_user_ids.select("user_id").where(F.col("user_id").isNotNull()).distinct()
     return dim_users.join(active, "user_id", "left_anti").select("user_id", "ltv", "date")
 
 

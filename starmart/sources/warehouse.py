@@ -12,6 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_DATABASE = "starmart"
@@ -140,11 +141,17 @@ class Warehouse:
         """Read a partitioned table through its partition folders.
 
         Unlike a read by name, this may feed a write that overwrites another
-        partition of the same table.
+        partition of the same table. A table without any partition is empty.
         """
         root = self.path(name)
         session = session or self.spark
-        return session.read.option("basePath", root).parquet(f"{root}/{partition_column}=*")
+        schema = session.table(self.qualified(name)).schema
+        try:
+            return session.read.schema(schema).option("basePath", root).parquet(f"{root}/{partition_column}=*")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return session.createDataFrame([], schema)
 
     def publish_view(self, name: str, select_sql: str) -> DataFrame:
         """Register a view whose SQL is re-evaluated on every read."""

@@ -46,6 +46,17 @@ def test_each_delivery_appends_dates_and_facts(spark):
     assert facts[0]["country"] == "GB" and facts[0]["ltv"] == Decimal("0.00")
 
 
+def test_starts_from_a_star_without_events(spark):
+    wh = Warehouse(spark, database=f"stream_test_{uuid.uuid4().hex[:8]}")
+    refresh = StarRefresh.initialize(StarBuild(sources(spark, events=[]), wh), clean=True)
+    folder = _feed_folder(spark)
+    _stage(spark, folder, feed_rows(), 0)
+    refresh.run(f"{folder}/delivery-*/*.parquet")
+    assert sorted(r["event_id"] for r in refresh.table(EVENTS).collect()) == [1, 2, 3]
+    assert refresh.table(DIM_DATE).count() == 2
+    assert sorted(r["fact_id"] for r in refresh.table(FACTS).collect()) == [1, 2]
+
+
 def test_result_does_not_depend_on_batching(spark):
     one = _fresh(spark)
     folder = _feed_folder(spark)

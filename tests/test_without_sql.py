@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.operators import analytics
 from starmart.plans import queries as jobs
 from starmart.plans.build import StarBuild
 from starmart.sources.tables import RawSources
@@ -119,3 +120,15 @@ def test_analytics_plan_report_holds_every_result(spark, data_dir):
     for name in ("revenue_by_country_device", "top_device_by_country", "ltv_by_country", "category_revenue"):
         assert report[name] == getattr(jobs, name)(spark, source).count()
     assert report["sales_by_weekday"] <= 7 and report["ltv_revenue_relationship"] == 1
+
+
+def test_distinct_sessions_approx_small_exact_large_close(spark):
+    ids = spark.range(300_000).select(
+        F.when(F.col("id") < 200, "A").otherwise("B").alias("country"),
+        F.lit(None).cast("string").alias("device"),
+        (F.col("id") % 150_000).cast("string").alias("user_id"),
+        F.lit("1").alias("ga_session_id"),
+    )
+    found = {r["country"]: r for r in analytics.distinct_sessions_approx(ids).collect()}
+    assert (found["A"]["exact_events"], found["A"]["approx_sessions"]) == (200, 200)
+    assert abs(found["B"]["approx_sessions"] - 150_000) < 0.04 * 150_000
