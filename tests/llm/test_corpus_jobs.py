@@ -179,3 +179,11 @@ def test_search_equals_brute_force_with_ties(spark):
             best = sorted((-int(v @ x), i) for i, v in rows if i != q)[:5]
             expected |= {(q, k + 1, i, -s) for k, (s, i) in enumerate(best)}
     assert got == expected
+
+
+def test_names_with_equal_high_bits_sort_like_a_stable_sort():
+    random = np.random.default_rng(3)
+    for size in range(60):
+        names = random.integers(0, 20, size, dtype=np.uint64)
+        names[: size // 9] += np.uint64(2**63)  # a wide range: the others differ in low bits only
+        assert (repeats.stable_order(names) == np.argsort(names, kind="stable")).all()
