@@ -124,6 +124,31 @@ def test_near_duplicates_against_all_pairs(spark, docs, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_original_with_thousands_of_copies_unlike_each_other(spark):
+    pick = random.Random(8)
+    original = [f"o{i}" for i in range(200)]
+    rows = [(4000, " ".join(original), "", 0)]
+    for i in range(4000):  # four edits far apart: 0.82 like the original, about 0.69 like each other
+        copy = list(original)
+        for at in range(4):
+            copy[at * 50 + pick.randrange(5, 45)] = f"e{i}x{at}"
+        rows.append((i, " ".join(copy), "", 0))
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, SCHEMA).repartition(4))
+    assert {r.component_id for r in got.select("component_id").distinct().collect()} == {0}
+
+
+def test_sketches_never_rule_out_a_link():
+    pick = np.random.default_rng(4)
+    for size in (1, 7, 100, 3000, 20_000):
+        for _ in range(20):
+            a = np.unique(pick.integers(0, 2**63, size, dtype=np.uint64))
+            b = np.unique(np.concatenate([a[size // 7 :], pick.integers(0, 2**63, size // 7, dtype=np.uint64)]))
+            common = len(np.intersect1d(a, b))
+            bits = [np.frombuffer(x, np.uint64).reshape(1, -1) for x in near_dedup.sketches([a, b])]
+            left = near_dedup.spare(*bits, np.array([len(a)]), np.array([len(b)]), 75)[0]
+            assert left >= 0 or 100 * common < 75 * (len(a) + len(b) - common)
+
+
 def test_repeats_against_a_plain_search(spark, docs, empty):
     pick = random.Random(9)
     phrases = ["".join(pick.choice("abcdé ") for _ in range(pick.choice((30, 49, 50, 51, 90)))) for _ in range(12)]
