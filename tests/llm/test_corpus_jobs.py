@@ -137,6 +137,19 @@ def test_original_with_thousands_of_copies_unlike_each_other(spark):
     assert {r.component_id for r in got.select("component_id").distinct().collect()} == {0}
 
 
+def test_seemingly_sure_pairs_hide_no_link(spark):
+    pick = random.Random(6)
+    original = [f"o{i}" for i in range(200)]
+    rows = [(400, " ".join(original), "", 0)]
+    for i in range(400):  # two edits: 0.90 like the original, about 0.82 like each other
+        copy = list(original)
+        for at in range(2):
+            copy[at * 100 + pick.randrange(5, 95)] = f"e{i}x{at}"
+        rows.append((i, " ".join(copy), "", 0))
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, SCHEMA), percent=90)
+    assert {r.component_id for r in got.collect()} == {0}
+
+
 def test_sketches_never_rule_out_a_link():
     pick = np.random.default_rng(4)
     for size in (1, 7, 100, 3000, 20_000):
