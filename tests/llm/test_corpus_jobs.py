@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -150,6 +151,21 @@ def test_seemingly_sure_pairs_hide_no_link(spark):
     assert {r.component_id for r in got.collect()} == {0}
 
 
+def test_link_whose_signatures_agree_little(spark):
+    pick, texts = random.Random(2), []
+    for _ in range(20_000):  # 24 shingles, and the first 18 of them
+        words = [f"{pick.getrandbits(40):x}" for _ in range(28)]
+        texts += [" ".join(words), " ".join(words[:22])]
+    sets = near_dedup.Shingler().sets(pa.array(texts))
+    rows = near_dedup.signatures(sets)
+    same = rows[::2] == rows[1::2]
+    rooted = same.reshape(len(same), near_dedup.TREES, near_dedup.ROOT).all(axis=2).any(axis=1)
+    links = [100 * len(np.intersect1d(x, y)) >= 75 * len(np.union1d(x, y)) for x, y in zip(sets[::2], sets[1::2])]
+    k = int(np.flatnonzero(rooted & links & (same.mean(axis=1) < 0.57))[0])
+    got = near_dedup.near_duplicates(spark.createDataFrame([(i, texts[2 * k + i], "", 0) for i in range(2)], SCHEMA))
+    assert [r.component_id for r in got.collect()] == [0, 0]
+
+
 def test_sketches_never_rule_out_a_link():
     pick = np.random.default_rng(4)
     for size in (1, 7, 100, 3000, 20_000):
