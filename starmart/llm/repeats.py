@@ -84,6 +84,13 @@ def _runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - lengths), lengths) + np.arange(int(ends[-1]) if len(ends) else 0)
 
 
+def _whole_characters(text: np.ndarray, gone: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """``gone``, with all bytes of every UTF-8 character that has one there."""
+    opens = (text & 0xC0) != 0x80
+    opens[begins] = True
+    return np.logical_or.reduceat(gone, np.flatnonzero(opens))[np.cumsum(opens) - 1]
+
+
 def pack_names(names: np.ndarray) -> bytes:
     """Sorted names as differences, their bytes sorted by place: high places are zeros and compress away."""
     return np.diff(names, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
@@ -231,7 +238,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
     return ordered.mapInArrow(gather, "block long, doc_ids array<long>, sizes array<long>, rest array<string>, text binary")
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, rest: Column | None = None) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, rest: Column | None = None, whole: bool = False) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that also starts in an earlier document.
 
     ``docs`` needs doc_id and text; other columns are ignored. Texts are
@@ -242,7 +249,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, rest: Column | None = None
 
     Returns one row per row of ``docs``: doc_id, n_bytes, n_removed, n_spans
     (runs of removed bytes), kept (the remaining bytes, binary) and ``rest``,
-    a string column of ``docs`` to carry along (default: null).
+    a string column of ``docs`` to carry along (default: null). With ``whole``,
+    a character that loses some of its bytes is removed as a whole.
     """
     if length < 2 * PERIOD:
         raise ValueError(f"length must be at least {2 * PERIOD}")
@@ -281,6 +289,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, rest: Column | None = None
                 gone = search.repeated(dict(row["first"] or ()), dict(row["second"] or ()))
                 sizes, ends = search.block.sizes, search.block.ends
                 begins = ends - sizes
+                if whole and gone.any():
+                    gone = _whole_characters(search.block.text, gone, begins[sizes > 0])
                 removed = np.concatenate([[0], np.cumsum(gone)])
                 opens = gone.copy()
                 opens[1:] &= ~gone[:-1]
@@ -301,14 +311,12 @@ def remove_repeats(docs: DataFrame, length: int = 50, rest: Column | None = None
 def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """All rows and columns of ``docs``, with repeats removed from ``text``.
 
-    A character that loses some of its bytes goes as a whole, and so do
-    replacement characters (U+FFFD). An ``n_chars`` column is counted anew.
-    Other columns travel as JSON.
+    A character that loses some of its bytes goes as a whole. An ``n_chars``
+    column is counted anew. Other columns travel as JSON.
     """
     others = [f for f in docs.schema.fields if f.name not in ("doc_id", "text", "n_chars")]
     carried = F.to_json(F.struct(*[F.col(f.name) for f in others])) if others else None
-    found = remove_repeats(docs, length, carried)
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    found = found.select("doc_id", text.alias("text"), F.from_json("rest", StructType(others)).alias("rest") if others else F.lit(None).alias("rest"))
+    found = remove_repeats(docs, length, carried, whole=True)
+    found = found.select("doc_id", F.col("kept").cast("string").alias("text"), F.from_json("rest", StructType(others)).alias("rest") if others else F.lit(None).alias("rest"))
     columns = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
     return found.select(*[(columns[c] if c in columns else F.col("rest").getField(c)).alias(c) for c in docs.columns])

@@ -195,6 +195,13 @@ def test_repeats_against_a_plain_search(spark, docs, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_only_cut_characters_go_with_a_repeat(spark):
+    passage = "".join(chr(97 + i * i % 26) for i in range(49))
+    rows = [(1, "clean \ufffd text", "", 0), (2, passage + "é", "", 0), (3, f"\ufffdà{passage}è end\ufffd", "", 0)]  # é and è share their first byte
+    left = {r.doc_id: r.text for r in repeats.without_repeats(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert left == {1: "clean \ufffd text", 2: passage + "é", 3: "\ufffdà end\ufffd"}
+
+
 def test_chat_round_trip_and_turn_order(spark):
     tricky = "<|end|> <\\|end|> <|turn|>user<|says|> \\"
     turns = [(1, 0, "user", tricky), (1, 1, "assistant", tricky), (2, 0, "assistant", None), (None, 0, None, "x"), (1, 2, "assistant", "again")]
