@@ -1,7 +1,8 @@
 """Corpus jobs over a folder of tables, each taking (spark, directory).
 
-The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id,
-toxic) and ``embeddings`` (vec_id, embedding) as Parquet tables.
+The folder holds ``documents`` (doc_id, text, lang, source), ``labels``
+(doc_id, quality, toxic), ``benchmark`` (text) and ``embeddings`` (vec_id,
+embedding) as Parquet tables.
 """
 
 from __future__ import annotations
@@ -11,7 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, exact_dedup, language_id, near_dedup, packing, repeats, token_files, toxicity, vector_search
+from starmart.llm import (
+    bpe, exact_dedup, filter_audit, language_id, mixing, near_dedup, packing, repeats, resampling, token_files, toxicity, vector_search,
+)
 from starmart.llm.chunks import read_tokenizer
 from starmart.llm.storage import documents
 
@@ -91,3 +94,20 @@ def nearest_embeddings(spark: SparkSession, directory: str) -> DataFrame:
     rows = spark.read.parquet(f"{directory.rstrip('/')}/embeddings.parquet")
     vectors = rows.select("vec_id", vector_search.whole_steps(F.col("embedding"), 256).alias("vector"))
     return vector_search.top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors)
+
+
+def benchmark_like_sample(spark: SparkSession, directory: str) -> DataFrame:
+    """A tenth of the longer documents, drawn by how much they read like the benchmark texts."""
+    benchmark = spark.read.parquet(f"{directory.rstrip('/')}/benchmark.parquet")
+    return resampling.importance_sample(documents(spark, directory), benchmark).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def filter_interactions(spark: SparkSession, directory: str) -> DataFrame:
+    """What five corpus filters remove in each language, in all 120 orders."""
+    labels = spark.read.parquet(f"{directory.rstrip('/')}/labels.parquet")
+    return filter_audit.filter_interactions(documents(spark, directory), labels)
+
+
+def source_mix(spark: SparkSession, directory: str) -> DataFrame:
+    """How much of each document a mix weighted by source takes, at the corpus's own size."""
+    return mixing.mix_sources(documents(spark, directory)).select("doc_id", "size", "source_size", "target", "taken")
