@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -55,7 +55,7 @@ def trigrams(texts: pa.Array, letters: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """``cells[h]`` has bit k set if language k's filter has h."""
+    """``cells[k // width, h]`` has bit k % width set if language k's filter has h; ``width`` is a cell's bits."""
 
     languages: list[str]
     cells: np.ndarray
@@ -67,36 +67,44 @@ class LanguageFilters:
 
     @classmethod
     def build(cls, languages: list[str], grams: list[np.ndarray], cells: int) -> LanguageFilters:
-        table = np.zeros(cells, np.uint64)
+        width = next((bits for bits in (8, 16, 32) if len(languages) <= bits), 64)
+        table = np.zeros((max(1, -(-len(languages) // width)), cells), f"u{width // 8}")
         for k, own in enumerate(grams):
             for at in cls.positions(own, cells):
-                table[at] |= np.uint64(1 << k)
-        width = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if len(languages) <= 8 * np.dtype(t).itemsize)
-        return cls(languages, table.astype(width))
+                table[k // width, at] |= table.dtype.type(1 << k % width)
+        return cls(languages, table)
 
     def hits(self, grams: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
         """Trigrams of each text that each language has, less the expected false positives."""
-        first, *others = self.positions(grams, len(self.cells))
-        found = self.cells[first]
-        for at in others:
-            found = found & self.cells[at]
+        first, *others = self.positions(grams, self.cells.shape[1])
         total = np.bincount(owner, minlength=texts)
         out = np.zeros((texts, len(self.languages)))
-        for k in range(len(self.languages)):
-            bit = self.cells.dtype.type(1 << k)
-            wrong = float(((self.cells & bit) != 0).mean()) ** len(HASH_FACTORS)
-            n = np.bincount(owner[(found & bit) != 0], minlength=texts)
-            out[:, k] = np.maximum(0, n - total * wrong) / max(1e-9, 1 - wrong)
+        width = 8 * self.cells.itemsize
+        for row, cells in enumerate(self.cells):
+            found = cells[first]
+            for at in others:
+                found = found & cells[at]
+            for k in range(row * width, min(len(self.languages), (row + 1) * width)):
+                bit = cells.dtype.type(1 << k % width)
+                n = np.bincount(owner[(found & bit) != 0], minlength=texts)
+                out[:, k] = np.maximum(0, n - total * self.wrong[k]) / max(1e-9, 1 - self.wrong[k])
         return out
 
+    @cached_property
+    def wrong(self) -> list[float]:
+        """Chance that a language's filter has a trigram that was never put in."""
+        width = 8 * self.cells.itemsize
+        full = [np.count_nonzero(self.cells[k // width] & self.cells.dtype.type(1 << k % width)) for k in range(len(self.languages))]
+        return [(n / self.cells.shape[1]) ** len(HASH_FACTORS) for n in full]
+
 
 def train(labelled: DataFrame, per_language: int = 2000, cells: int = 1 << 22, share: float = 0.3) -> LanguageFilters:
     """Learn the filters from doc_id, text and lang.
 
-    Uses at most ``per_language`` documents of each language, and at most 64
-    languages. A trigram enters a language's filter if it occurs there more
-    than twice, and at least ``share`` times as often as in the language that
-    uses it most. Rows with a null lang are ignored.
+    Uses at most ``per_language`` documents of each language. A trigram enters
+    a language's filter if it occurs there more than twice, and at least
+    ``share`` times as often as in the language that uses it most. Rows with
+    a null lang are ignored.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,12 +118,11 @@ def train(labelled: DataFrame, per_language: int = 2000, cells: int = 1 << 22, s
                     own, n = np.unique(grams[of == k], return_counts=True)
                     yield pa.RecordBatch.from_arrays([pa.array([lang] * len(own), pa.string()), pa.array(own.view(np.int64)), pa.array(n.astype(np.int64))], names=["lang", "gram", "n"])
 
-    sample = labelled_sample(labelled, "lang", per_language).select(F.col("text").cast("string"), F.col("lang").cast("string"))
+    labels = labelled.select("doc_id", F.col("lang").cast("string"))
+    sample = labelled_sample(labelled, labels, "lang", per_language).select("text", "lang")
     counts = sample.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     found = counts.where("n > 2").toPandas()
     languages = sorted(found["lang"].unique())
-    if len(languages) > 64:
-        raise ValueError("at most 64 languages")
     found["rate"] = found["n"] / found.groupby("lang")["n"].transform("sum")
     found = found[found["rate"] >= share * found.groupby("gram")["rate"].transform("max")]
     grams = [found.loc[found["lang"] == x, "gram"].to_numpy(np.int64).view(np.uint64) for x in languages]

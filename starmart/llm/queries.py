@@ -86,7 +86,7 @@ def document_toxicity(spark: SparkSession, directory: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, docs: DataFrame, directory: str) -> toxicity.ToxicityModel:
     labels = spark.read.parquet(f"{directory.rstrip('/')}/labels.parquet").select("doc_id", "toxic").where(id_fold(3) != 1)
-    return toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.train(docs, labels)
 
 
 def nearest_embeddings(spark: SparkSession, directory: str) -> DataFrame:

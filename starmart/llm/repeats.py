@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
 from starmart.llm.storage import free_shuffle_files, new_folder, stored
 
@@ -36,8 +36,8 @@ BLOCK_BYTES = 4 << 20
 SEGMENT = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 BYTES = np.random.default_rng(11).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-#: Sampled names only sort out what can't repeat, so fewer bits will do.
-SAMPLE_BITS = 40
+#: Sampled names only sort out what can't repeat, so fewer bits will do: so many, and more for large inputs.
+SAMPLE_BITS, SPARE_BITS = 40, 8
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -178,21 +178,21 @@ def _answers(names: Names, buckets: int, bits: int, seen: dict[int, bytes]) -> n
 class _Search:
     """The two rounds of names for one block."""
 
-    def __init__(self, row: dict, length: int, buckets: int) -> None:
+    def __init__(self, row: dict, length: int, buckets: int, bits: int) -> None:
         self.block = Block(row["text"], np.array(row["sizes"], np.int64))
-        self.length, self.buckets, self.short = length, buckets, length - PERIOD + 1
+        self.length, self.buckets, self.bits, self.short = length, buckets, bits, length - PERIOD + 1
 
     def samples(self) -> tuple[np.ndarray, Names]:
         cover = np.zeros(PERIOD, bool)
         cover[list(COVER)] = True
         wanted = self.block.starts(self.short) & np.resize(cover, len(self.block.text))
         at = np.flatnonzero(wanted)
-        return at, Names(self.block.names(wanted, self.short, SAMPLE_BITS), self.block.documents(at))
+        return at, Names(self.block.names(wanted, self.short, self.bits), self.block.documents(at))
 
     def remaining(self, seen: dict[int, bytes]) -> tuple[np.ndarray, Names]:
         """Positions less than PERIOD before a repeated sample, with names of the full length."""
         at, names = self.samples()
-        hit = at[names.shared(_answers(names, self.buckets, SAMPLE_BITS, seen))]
+        hit = at[names.shared(_answers(names, self.buckets, self.bits, seen))]
         edges = np.zeros(len(self.block.text) + 1, np.int32)
         np.add.at(edges, np.maximum(0, hit - PERIOD + 1), 1)
         np.add.at(edges, hit + 1, -1)
@@ -215,13 +215,14 @@ def _blocks(docs: DataFrame) -> DataFrame:
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        ids, texts, rest, size = [], [], [], 0
+        ids, texts, rest, size, kind = [], [], [], 0, pa.null()
 
         def block() -> pa.RecordBatch:
-            columns = [pa.array([number]), pa.array([ids], pa.list_(pa.int64())), pa.array([list(map(len, texts))], pa.list_(pa.int64())), pa.array([rest], pa.list_(pa.string())), pa.array([b"".join(texts)], pa.binary())]
+            columns = [pa.array([number]), pa.array([ids], pa.list_(pa.int64())), pa.array([list(map(len, texts))], pa.list_(pa.int64())), pa.array([rest], pa.list_(kind)), pa.array([b"".join(texts)], pa.binary())]
             return pa.RecordBatch.from_arrays(columns, names=["block", "doc_ids", "sizes", "rest", "text"])
 
         for batch in batches:
+            kind = batch.schema.field("rest").type
             for doc_id, text, other in zip(*(c.to_pylist() for c in batch.columns)):
                 if ids and size + len(text) > BLOCK_BYTES:
                     yield block()
@@ -234,8 +235,10 @@ def _blocks(docs: DataFrame) -> DataFrame:
             yield block()
 
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text")
-    ordered = docs.select(F.col("doc_id").cast("long"), text, "rest").repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
-    return ordered.mapInArrow(gather, "block long, doc_ids array<long>, sizes array<long>, rest array<string>, text binary")
+    ordered = docs.select(F.col("doc_id").cast("long"), text, "rest").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    longs = ArrayType(LongType())
+    schema = StructType().add("block", LongType()).add("doc_ids", longs).add("sizes", longs).add("rest", ArrayType(ordered.schema["rest"].dataType)).add("text", BinaryType())
+    return ordered.mapInArrow(gather, schema)
 
 
 def remove_repeats(docs: DataFrame, length: int = 50, rest: Column | None = None, whole: bool = False) -> DataFrame:
@@ -249,7 +252,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, rest: Column | None = None
 
     Returns one row per row of ``docs``: doc_id, n_bytes, n_removed, n_spans
     (runs of removed bytes), kept (the remaining bytes, binary) and ``rest``,
-    a string column of ``docs`` to carry along (default: null). With ``whole``,
+    a column of ``docs`` to carry along unchanged (default: null). With ``whole``,
     a character that loses some of its bytes is removed as a whole.
     """
     if length < 2 * PERIOD:
@@ -258,18 +261,19 @@ def remove_repeats(docs: DataFrame, length: int = 50, rest: Column | None = None
     # Bucketed by block: the answers come to the texts, which are shuffled only once.
     table = f"text_blocks_{uuid.uuid4().hex}"
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    carried = docs.select("doc_id", "text", (F.lit(None) if rest is None else rest).cast("string").alias("rest"))
+    carried = docs.select("doc_id", "text", (F.lit(None).cast("string") if rest is None else rest).alias("rest"))
     _blocks(carried).write.option("path", new_folder(spark, "blocks")).bucketBy(tasks, "block").sortBy("block").saveAsTable(table)
     free_shuffle_files(spark)
     blocks = spark.table(table)
-    buckets = max(1, blocks.count())
+    size = blocks.agg(F.count("block").alias("blocks"), F.sum(F.octet_length("text")).alias("bytes")).first()
+    buckets, sample_bits = max(1, size.blocks), min(64, max(SAMPLE_BITS, (size.bytes or 0).bit_length() + SPARE_BITS))
 
     def names_of(rows: DataFrame, find: Callable[[_Search, dict], Names], bits: int) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for k in range(batch.num_rows):
                     row = batch.slice(k, 1).to_pylist()[0]
-                    names = find(_Search(row, length, buckets), row).distinct
+                    names = find(_Search(row, length, buckets, sample_bits), row).distinct
                     bounds = _bounds(names, buckets, bits)
                     full = np.flatnonzero(np.diff(bounds)).tolist()
                     packed = [pack_names(names[bounds[b] : bounds[b + 1]]) for b in full]
@@ -285,7 +289,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, rest: Column | None = None
         for batch in batches:
             for k in range(batch.num_rows):
                 row = batch.slice(k, 1).to_pylist()[0]
-                search = _Search(row, length, buckets)
+                search = _Search(row, length, buckets, sample_bits)
                 gone = search.repeated(dict(row["first"] or ()), dict(row["second"] or ()))
                 sizes, ends = search.block.sizes, search.block.ends
                 begins = ends - sizes
@@ -298,25 +302,29 @@ def remove_repeats(docs: DataFrame, length: int = 50, rest: Column | None = None
                 spans = np.concatenate([[0], np.cumsum(opens)])
                 left = np.concatenate([[0], ends - removed[ends]]).astype(np.int32)
                 kept = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(left), pa.py_buffer(search.block.text[~gone])])
-                columns = [pa.array(row["doc_ids"], pa.int64()), pa.array(sizes), pa.array(removed[ends] - removed[begins]), pa.array(spans[ends] - spans[begins]), kept, pa.array(row["rest"], pa.string())]
+                columns = [pa.array(row["doc_ids"], pa.int64()), pa.array(sizes), pa.array(removed[ends] - removed[begins]), pa.array(spans[ends] - spans[begins]), kept, pa.array(row["rest"], batch.schema.field("rest").type.value_type)]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "rest"])
 
-    first = answered(names_of(blocks, lambda s, row: s.samples()[1], SAMPLE_BITS), Names.shared, "first")
+    first = answered(names_of(blocks, lambda s, row: s.samples()[1], sample_bits), Names.shared, "first")
     free_shuffle_files(spark)
     with_first = blocks.join(first, "block", "left")
     second = answered(names_of(with_first, lambda s, row: s.remaining(dict(row["first"] or ()))[1], 64), Names.earlier, "second")
-    return with_first.join(second, "block", "left").mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, rest string")
+    result = StructType()
+    for name in ("doc_id", "n_bytes", "n_removed", "n_spans"):
+        result.add(name, LongType())
+    result.add("kept", BinaryType()).add("rest", carried.schema["rest"].dataType)
+    return with_first.join(second, "block", "left").mapInArrow(cut, result)
 
 
 def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """All rows and columns of ``docs``, with repeats removed from ``text``.
 
     A character that loses some of its bytes goes as a whole. An ``n_chars``
-    column is counted anew. Other columns travel as JSON.
+    column is counted anew. Other columns stay as they are.
     """
     others = [f for f in docs.schema.fields if f.name not in ("doc_id", "text", "n_chars")]
-    carried = F.to_json(F.struct(*[F.col(f.name) for f in others])) if others else None
+    carried = F.struct(*[F.col(f.name) for f in others]) if others else None
     found = remove_repeats(docs, length, carried, whole=True)
-    found = found.select("doc_id", F.col("kept").cast("string").alias("text"), F.from_json("rest", StructType(others)).alias("rest") if others else F.lit(None).alias("rest"))
+    found = found.select("doc_id", F.col("kept").cast("string").alias("text"), "rest")
     columns = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
     return found.select(*[(columns[c] if c in columns else F.col("rest").getField(c)).alias(c) for c in docs.columns])

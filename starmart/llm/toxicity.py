@@ -3,30 +3,33 @@
 Two words are similar if they share many three-letter subsequences, where
 letters further apart count less. An insult with gaps or inserted characters
 therefore stays close to the plain one. A support vector machine over this
-kernel, restricted to the span of a few landmark words (Nyström), separates
-insults from the words of clean documents; a document's score follows its
-most insulting word.
+kernel, restricted to the span of a few landmark words (Nyström), learns from
+sentences of labelled documents, each seen through its most insulting word. A
+document's score follows its most insulting sentence.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.chunks import ChunkIndex, Growing, slices
 from starmart.llm.samples import labelled_sample
+from starmart.llm.storage import stored
 
 LETTERS, WIDTH, STEP, DECAY = 64, 16, 8, 0.7
 THRESHOLD = 0.7
 LOWEST = -10.0
+BLOCK_ROWS = 2048
 
 
 @lru_cache(maxsize=1)
@@ -116,6 +119,10 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-z))
 
 
+#: Calls nothing toxic.
+NEVER = ToxicityModel(np.zeros(LETTERS**3, np.float32), -1.0)
+
+
 def _features(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(subsequence numbers, weights, norms) of rows, for kernel values with a few landmarks."""
     found = list(subsequences(rows))
@@ -125,16 +132,20 @@ def _features(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def fit_machine(insults: list[str], clean: list[str], landmarks: list[str], classes: np.ndarray, cost: float = 10.0) -> ToxicityModel:
     """Squared-hinge support vector machine in the landmarks' span."""
     marks = windows(landmarks, classes)[0]
-    rows = np.vstack([windows(insults, classes)[0], windows(clean, classes)[0]])
-    y = np.repeat([1.0, -1.0], [len(windows(insults, classes)[0]), len(rows) - len(windows(insults, classes)[0])])
-    at, weight, size = _features(rows)
+    bad = windows(insults, classes)[0]
+    rows = np.vstack([bad, windows(clean, classes)[0]])
+    y = np.repeat([1.0, -1.0], [len(bad), len(rows) - len(bad)])
     mark_at, mark_weight, mark_size = _features(marks)
-    k_rows, k_marks = np.empty((len(rows), len(marks))), np.empty((len(marks), len(marks)))
+    dense = np.zeros((len(marks), LETTERS**3), np.float32)
     for m in range(len(marks)):
-        dense = np.bincount(mark_at[:, m], mark_weight, LETTERS**3).astype(np.float32) / mark_size[m]
-        dense[0] = 0
-        k_rows[:, m] = weight @ dense[at] / size
-        k_marks[:, m] = mark_weight @ dense[mark_at] / mark_size
+        dense[m] = np.bincount(mark_at[:, m], mark_weight, LETTERS**3) / mark_size[m]
+    dense[:, 0] = 0
+    k_marks = np.array([mark_weight @ own[mark_at] / mark_size for own in dense]).T
+    k_rows = np.empty((len(rows), len(marks)))
+    for begin in range(0, len(rows), BLOCK_ROWS):
+        at, weight, size = _features(rows[begin : begin + BLOCK_ROWS])
+        for m, own in enumerate(dense):
+            k_rows[begin : begin + BLOCK_ROWS, m] = weight @ own[at] / size
     values, vectors = np.linalg.eigh((k_marks + k_marks.T) / 2)
     root = vectors / np.sqrt(np.maximum(values, 1e-4))
     z = np.hstack([k_rows @ root, np.ones((len(rows), 1))])
@@ -156,25 +167,28 @@ def fit_machine(insults: list[str], clean: list[str], landmarks: list[str], clas
         w = w + size_of_step * step
         if size_of_step * np.abs(step).max() < 1e-6:
             break
-    beta = root @ w[:-1]
-    weights = np.zeros(LETTERS**3)
-    for m in range(len(marks)):
-        weights += np.bincount(mark_at[:, m], mark_weight, LETTERS**3) * beta[m] / mark_size[m]
-    weights[0] = 0
+    weights = (root @ w[:-1]) @ dense
     return ToxicityModel(weights.astype(np.float32), float(w[-1]))
 
 
 def _word_counts(sample: DataFrame) -> DataFrame:
     """Number of toxic and of clean documents with each word.
 
-    Documents that share the smallest hash of their three-word sequences
-    count once, so copies of one text don't pass for evidence.
+    Documents that share the smallest or largest of two hashes of their
+    three-word sequences, directly or through others, count once: copies of
+    one text don't pass for evidence.
     """
     words = F.split(F.lower(F.regexp_replace("text", r"[^\p{L}\s]", "")), r"\s+")
-    triples = F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("words") - 2)), lambda k: F.xxhash64(F.slice("words", k, 3)))
-    texts = sample.select("toxic", words.alias("words")).withColumn("triples", triples)
-    texts = texts.withColumn("low", F.array_min("triples")).withColumn("high", F.array_max("triples")).drop("triples")
-    apart = texts.dropDuplicates(["toxic", "low"]).dropDuplicates(["toxic", "high"])
+    texts = sample.select("toxic", words.alias("words"))
+    ends = []
+    for seed in (0, 1):
+        triples = F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("words") - 2)), lambda k, seed=seed: F.xxhash64(F.slice("words", k, 3), F.lit(seed)))
+        texts = texts.withColumn("triples", triples).withColumn(f"low{seed}", F.array_min("triples")).withColumn(f"high{seed}", F.array_max("triples")).drop("triples")
+        ends += [f"low{seed}", f"high{seed}"]
+    texts = texts.withColumn("group", F.col("low0"))
+    for end in ends[1:] + ends:
+        texts = texts.withColumn("group", F.min("group").over(Window.partitionBy("toxic", end)))
+    apart = texts.groupBy("toxic", "group").agg(F.min("words").alias("words"))
     each = apart.select("toxic", F.explode(F.array_distinct("words")).alias("word")).where(F.length("word") > 2)
     return each.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
 
@@ -188,30 +202,59 @@ def telling_words(counts: pd.DataFrame) -> list[str]:
     by_chance = counts["toxic"].sum() / max(1, counts["toxic"].sum() + counts["clean"].sum())
     least = np.log(100 * max(1, len(counts))) / -np.log(min(0.99, max(0.01, by_chance)))
     found = counts[(counts["toxic"] >= least) & (counts["toxic"] >= 19 * counts["clean"])]
-    return found.sort_values(["toxic", "word"], ascending=[False, True])["word"].tolist()[:1500]
+    return found.sort_values(["toxic", "word"], ascending=[False, True])["word"].tolist()
+
+
+def _in_one_task(rows: DataFrame, fit: Callable[[pd.DataFrame], ToxicityModel]) -> ToxicityModel:
+    """Fit a machine to all ``rows`` in a task of its own, which spares the driver; ``rows`` come from a bounded sample."""
+    columns = rows.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = fit(pd.concat([b.to_pandas() for b in batches] or [pd.DataFrame(columns=columns)]))
+        yield pa.RecordBatch.from_arrays([pa.array([model.weights.tobytes()], pa.binary()), pa.array([model.bias])], names=["weights", "bias"])
 
+    found = rows.coalesce(1).mapInArrow(run, "weights binary, bias double").head()
+    return ToxicityModel(np.frombuffer(found.weights, np.float32), found.bias) if found else NEVER
 
-def train(labelled: DataFrame, per_label: int = 3000, landmarks: int = 240) -> ToxicityModel:
-    """Learn from doc_id, text and toxic (0 or 1); null labels are ignored.
 
-    Uses at most ``per_label`` documents of each label. Words that occur
-    almost only in toxic documents are the insults; clean words most like
-    them, found with a first machine, teach the second one where to stop.
-    Without documents of both labels, nothing is toxic.
+def train(docs: DataFrame, labels: DataFrame, per_label: int = 3000, landmarks: int = 240, frequent: int = 3000) -> ToxicityModel:
+    """Learn from doc_id and text of ``docs``, and doc_id and toxic (0 or 1) of ``labels``; null labels are ignored.
+
+    Uses at most ``per_label`` documents of each label. Words that occur almost
+    only in toxic documents, against the ``frequent`` most common clean words,
+    give a first machine, which rates all sentences. The final machine learns
+    from toxic sentences that outrate every clean one, through their most
+    insulting words if these occur twice, and from all words near the boundary
+    in clean sentences.
+    Without documents of both labels, nothing is toxic. The same rows always
+    give the same machine.
     """
-    sample = labelled_sample(labelled.select("doc_id", F.col("text").cast("string"), F.col("toxic").cast("int")), "toxic", per_label)
-    counts = _word_counts(sample).toPandas()
-    insults = telling_words(counts)
-    clean = counts[counts["clean"] > 0].sort_values(["clean", "word"], ascending=[False, True])["word"].tolist()
-    if not insults or not clean:
-        return ToxicityModel(np.zeros(LETTERS**3, np.float32), -1.0)
-    classes = _classes()
+    sample = labelled_sample(docs, labels.select("doc_id", F.col("toxic").cast("int")), "toxic", per_label)
+    counts = stored(_word_counts(sample), "words")
     half = landmarks // 2
-    model = fit_machine(insults, clean[:3000], insults[:half] + clean[:half], classes)
-    margins = model.margins(clean, classes)
-    hard = [clean[k] for k in np.argsort(-margins, kind="stable")[:3000]]
-    model = fit_machine(insults, hard + clean[:1000], insults[:half] + hard[:half], classes)
-    found = sample.select(F.col("toxic").cast("long").alias("doc_id"), "text").transform(lambda d: document_margins(d, model)).toPandas()
+
+    def split(words: pd.DataFrame) -> tuple[list[str], list[str]]:
+        clean = words[words["clean"] > 0].sort_values(["clean", "word"], ascending=[False, True])
+        return telling_words(words), clean["word"].tolist()[:frequent]
+
+    def first(words: pd.DataFrame) -> ToxicityModel:
+        insults, clean = split(words)
+        return fit_machine(insults, clean, insults[:half] + clean[:half], _classes()) if insults and clean else NEVER
+
+    start = _in_one_task(counts, first)
+    if not start.weights.any():
+        return NEVER
+    tops = sentence_words(sample, start).groupBy("word").agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("clean"), F.max("margin").alias("margin"))
+
+    def final(found: pd.DataFrame) -> ToxicityModel:
+        words, found = found[found["margin"].isna()], found[found["margin"].notna()].sort_values(["margin", "word"], ascending=[False, True])
+        insults, clean = split(words)
+        bad = sorted({*insults, *found[(found["clean"].cumsum() == 0) & (found["margin"] > 0) & (found["toxic"] > 1)]["word"]})
+        near = found[(found["clean"] > 0) & ~found["word"].isin(bad)]["word"].tolist()
+        return fit_machine(bad, near + clean[: frequent // 3], insults[:half] + (near + clean)[:half], _classes())
+
+    model = _in_one_task(tops.unionByName(counts.withColumn("margin", F.lit(None).cast("double"))), final)
+    found = document_margins(sample.select(F.col("toxic").cast("long").alias("doc_id"), "text"), model).toPandas()
     return calibrated(model, found["margin"].to_numpy(), found["doc_id"].to_numpy() == 1)
 
 
@@ -234,13 +277,16 @@ class DocumentScorer:
     def __init__(self, model: ToxicityModel) -> None:
         self._model, self._classes = model, _classes()
         self._margins, self._letters = Growing(np.float32), Growing(np.int32)
+        self._words: list[str] = []
         self._index = ChunkIndex(self._learn, self._forget)
 
     def _learn(self, words: list[str]) -> None:
         self._margins.extend(np.maximum(self._model.margins(words, self._classes), LOWEST))
         self._letters.extend(np.array([ord(w) if len(w) == 1 else 0 for w in words], np.int32))
+        self._words.extend(words)
 
     def _forget(self) -> None:
+        self._words.clear()
         self._margins.clear()
         self._letters.clear()
 
@@ -269,6 +315,37 @@ class DocumentScorer:
         return most
 
 
+    def telling_words(self, sentences: pa.Array, clean: np.ndarray, least: float) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """(word, margin, position) of each sentence's most insulting word, and of every other from ``least`` on in ``clean`` ones."""
+        chunks, offsets = self._index.numbers(sentences)
+        margins, owner = self._margins.values[chunks], np.repeat(np.arange(len(sentences)), np.diff(offsets))
+        order = np.lexsort((margins, owner))
+        tells = clean[owner] & (margins >= least)
+        tells[order[np.flatnonzero(np.diff(owner[order], append=len(sentences)))]] = True
+        return [self._words[c] for c in chunks[tells]], margins[tells].astype(np.float64), owner[tells]
+
+
+def sentence_words(sample: DataFrame, model: ToxicityModel, least: float = -1.0) -> DataFrame:
+    """toxic, word and margin: what each sentence says about insults, with its document's label.
+
+    One insult makes a sentence toxic, so such a sentence gives its most
+    insulting word. A clean one has none: it gives all its words from the
+    margin ``least`` on.
+    """
+    shared = sample.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = DocumentScorer(shared.value)
+        for batch in batches:
+            for part in slices(batch):
+                sentences = pc.split_pattern_regex(pc.fill_null(part.column("text"), ""), r"[.!?]+\s+|\n+")
+                labels = part.column("toxic").to_numpy()[pc.list_parent_indices(sentences).to_numpy()]
+                words, margins, owner = scorer.telling_words(pc.list_flatten(sentences), labels == 0, least)
+                yield pa.RecordBatch.from_arrays([pa.array(labels[owner]), pa.array(words, pa.string()), pa.array(margins)], names=["toxic", "word", "margin"])
+
+    return sample.select("toxic", "text").mapInArrow(run, "toxic int, word string, margin double")
+
+
 def document_margins(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """doc_id and margin of every row."""
     shared = docs.sparkSession.sparkContext.broadcast(model)

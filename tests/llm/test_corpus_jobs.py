@@ -248,3 +248,38 @@ def test_names_with_equal_high_bits_sort_like_a_stable_sort():
         names = random.integers(0, 20, size, dtype=np.uint64)
         names[: size // 9] += np.uint64(2**63)  # a wide range: the others differ in low bits only
         assert (repeats.stable_order(names) == np.argsort(names, kind="stable")).all()
+
+
+def test_cutting_repeats_leaves_other_columns_alone(spark):
+    rows = spark.sql("SELECT id doc_id, repeat('the same words ', 9) text, timestamp'2024-01-01 00:00:00.123456' seen, timestamp_ntz'1969-01-01 00:00:00.000001' local, map(7, id) m, struct(id, null as n) s, cast(id as decimal(20,3)) d, id % 2 = 0 even FROM range(4)")
+    rows = rows.withColumn("s", rows["s"].dropFields("n"))
+    left = repeats.without_repeats(rows)
+    assert left.columns == rows.columns and [f.dataType for f in left.schema] == [f.dataType for f in rows.schema]
+    assert left.drop("text").orderBy("doc_id").collect() == rows.drop("text").orderBy("doc_id").collect()
+
+
+def test_a_hundred_languages(spark):
+    letters = [chr(0x4E00 + 100 * k) for k in range(100)]
+    rows = [(4 * k + j, f"{x}{chr(ord(x) + 1)}{x} " * 5, f"lang{k:02}") for k, x in enumerate(letters) for j in range(4)]
+    known = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language_id.identify(known, language_id.train(known, cells=1 << 16)).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {i: lang for i, _, lang in rows}
+
+
+def test_toxicity_learns_from_labelled_sentences(spark, empty):
+    pick = random.Random(5)
+    calm = [f"{a}{b}" for a in ("mor", "tab", "win", "let", "gar", "sil") for b in ("ning", "ble", "dow", "ter", "den", "ver")]
+    sentence = lambda: " ".join(pick.choices(calm, k=8)) + ". "
+    insult = lambda: pick.choice(["snurfhead", "blorgface", "s.n.u.r.f.h.e.a.d", "snurfxhead", "Blorgface"])
+    rows = [(k, sentence() * 2 + (f"You {insult()}! " if k % 3 == 0 else "") + sentence(), int(k % 3 == 0)) for k in range(400)] + [(500, None, 1), (501, "", 0), (502, "x", None)]
+    known = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    models = [toxicity.train(known.where("doc_id % 5 != 0"), known.select("doc_id", "toxic").repartition(n)) for n in (1, 5)]
+    assert (models[0].weights == models[1].weights).all() and models[0].threshold == models[1].threshold
+    found = {r.doc_id: r.predicted for r in toxicity.score_documents(known, models[0]).collect()}
+    held_out = [(found[i], toxic) for i, text, toxic in rows if i < 400 and i % 5 == 0]
+    assert all(p == t for p, t in held_out) and found[500] == found[501] == 0
+    kept = toxicity.drop_toxic(known, models[0])
+    assert kept.columns == known.columns and {r.doc_id for r in kept.collect()} == {i for i, p in found.items() if not p}
+    nothing = toxicity.train(empty, known.select("doc_id", "toxic"))
+    assert {r.predicted for r in toxicity.score_documents(known, nothing).collect()} == {0}
+    assert toxicity.drop_toxic(empty, models[0]).count() == 0
