@@ -224,8 +224,8 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = 3000, landmarks:
     only in toxic documents, against the ``frequent`` most common clean words,
     give a first machine, which rates all sentences. The final machine learns
     from toxic sentences that outrate every clean one, through their most
-    insulting words if these occur twice, and from all words near the boundary
-    in clean sentences.
+    insulting words if two toxic texts have these, and from all words near the
+    boundary in clean sentences.
     Without documents of both labels, nothing is toxic. The same rows always
     give the same machine.
     """
@@ -249,7 +249,9 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = 3000, landmarks:
     def final(found: pd.DataFrame) -> ToxicityModel:
         words, found = found[found["margin"].isna()], found[found["margin"].notna()].sort_values(["margin", "word"], ascending=[False, True])
         insults, clean = split(words)
-        bad = sorted({*insults, *found[(found["clean"].cumsum() == 0) & (found["margin"] > 0) & (found["toxic"] > 1)]["word"]})
+        apart = {*words[(words["toxic"] > 1) & (words["clean"] == 0)]["word"]}
+        above = found[(found["clean"].cumsum() == 0) & (found["margin"] > 0)]["word"]
+        bad = sorted({*insults, *(w for w in above if "".join(filter(str.isalpha, w)).lower() in apart)})
         near = found[(found["clean"] > 0) & ~found["word"].isin(bad)]["word"].tolist()
         return fit_machine(bad, near + clean[: frequent // 3], insults[:half] + (near + clean)[:half], _classes())
 
@@ -262,11 +264,11 @@ def calibrated(model: ToxicityModel, margins: np.ndarray, toxic: np.ndarray) ->
     """Put the threshold in the middle of the widest gap between the cuts that err least."""
     order = np.argsort(margins, kind="stable")
     m, t = np.maximum(margins[order], -10), toxic[order]
-    missed = np.concatenate([[0], np.cumsum(t)]) / max(1, t.sum())
-    wrong = np.concatenate([[(~t).sum()], (~t).sum() - np.cumsum(~t)]) / max(1, (~t).sum())
+    missed = np.concatenate([[0], np.cumsum(t)])
+    wrong = np.concatenate([[(~t).sum()], (~t).sum() - np.cumsum(~t)])
     error = missed + wrong
     ends = np.concatenate([[m[0] - 1], m, [m[-1] + 1]])
-    gap = np.where(error <= error.min() + 1e-12, np.diff(ends), -1)
+    gap = np.where(error == error.min(), np.diff(ends), -1)
     k = int(gap.argmax())
     return ToxicityModel(model.weights, model.bias, float(ends[k] + ends[k + 1]) / 2, 4 / max(0.2, float(gap[k])))
 
