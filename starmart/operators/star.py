@@ -48,6 +48,11 @@ def build_dim_item(items: DataFrame):
     return valid.select("item_id", "name", "category", "brand", "price_in_usd"), rejects
 
 
+def user_values(users: DataFrame) -> DataFrame:
+    """user_id and ltv of every valid user, without looking at events."""
+    return _conform(users, "user_id", ["ltv", "date"])[0].select("user_id", "ltv")
+
+
 def latest_event_per_user(cleaned: DataFrame) -> DataFrame:
     """Most recent cleaned event of any type per integer user id.
 
@@ -153,10 +158,10 @@ FACT_SELECT = [
 
 
 def number_facts(rows: DataFrame, start: int = 1, rows_per_bucket: int | None = None) -> DataFrame:
-    """Give fact rows fact_id start.. in ascending event_id order."""
+    """Give fact rows fact_id start.. in ascending event_id order; event_id comes last."""
     kwargs = {"rows_per_bucket": rows_per_bucket} if rows_per_bucket else {}
     numbered = add_surrogate_key(rows, "fact_id", "event_id", start=start, dense_order=True, **kwargs)
-    return numbered.select(*FACT_SELECT)
+    return numbered.select(*FACT_SELECT, "event_id")
 
 
 def unmatched_purchases(purchases: DataFrame, dim_item: DataFrame, dim_users: DataFrame) -> DataFrame:

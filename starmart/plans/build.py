@@ -166,18 +166,20 @@ class StarBuild:
     def fact(self) -> DataFrame:
         """The sales fact, fact_id 1..N in event_id order, stored as factsales.
 
+        The stored table also names each fact's event.
+
         The joined rows are staged once before numbering, which reads them
         twice (per-bucket counts, then the numbered rows); this keeps the
         dimension joins from running twice.
         """
-        rows = star.fact_rows(self.purchases, self.dim_item, self.dim_users)
+        rows = star.fact_rows(self.purchases, self.dim_item, star.user_values(self.sources.users))
         if self.warehouse is not None:
             rows = self.warehouse.write(rows, "factsales_staged" + self._suffix)
-        return self._store(star.number_facts(rows, **self._bucket_kw), "factsales")
+        return self._store(star.number_facts(rows, **self._bucket_kw), "factsales").drop("event_id")
 
     @cached_property
     def unmatched_purchases(self) -> DataFrame:
-        return star.unmatched_purchases(self.purchases, self.dim_item, self.dim_users)
+        return star.unmatched_purchases(self.purchases, self.dim_item, star.user_values(self.sources.users))
 
     @cached_property
     def latest_event_per_user(self) -> DataFrame:
@@ -206,11 +208,12 @@ class StarBuild:
         return marts.user_ltv_summary(self.dim_users, self.fact)
 
     def publish_marts(self, materialize: bool = False) -> dict[str, DataFrame]:
-        """Register the three marts by name over the stored tables.
+        """Register the three marts by name and return their rows in this build.
 
         Requires a warehouse. By default each mart is a view that reads the
         stored fact and dimensions by name, so rows appended to the fact later
-        show without republishing. ``materialize=True`` stores each mart as a
+        show without republishing; the returned rows come from this build's own
+        files, whatever later builds do to the names. ``materialize=True`` stores each mart as a
         table instead: a snapshot that is cheap to read and must be
         republished after the fact changes.
         """
@@ -228,11 +231,10 @@ class StarBuild:
         fact_t = wh.qualified("factsales" + self._suffix)
         item_t = wh.qualified("dim_item" + self._suffix)
         user_t = wh.qualified("dim_users" + self._suffix)
-        return {
-            CUSTOMER_VIEW: wh.publish_view(CUSTOMER_VIEW + self._suffix, marts.customer_purchase_summary_sql(fact_t)),
-            PRODUCT_VIEW: wh.publish_view(PRODUCT_VIEW + self._suffix, marts.sales_by_item_category_sql(fact_t, item_t)),
-            LTV_VIEW: wh.publish_view(LTV_VIEW + self._suffix, marts.user_ltv_summary_sql(fact_t, user_t)),
-        }
+        wh.publish_view(CUSTOMER_VIEW + self._suffix, marts.customer_purchase_summary_sql(fact_t))
+        wh.publish_view(PRODUCT_VIEW + self._suffix, marts.sales_by_item_category_sql(fact_t, item_t))
+        wh.publish_view(LTV_VIEW + self._suffix, marts.user_ltv_summary_sql(fact_t, user_t))
+        return {CUSTOMER_VIEW: self.customer_mart, PRODUCT_VIEW: self.product_mart, LTV_VIEW: self.ltv_mart}
 
     # ---- profiling and checks ------------------------------------------
 

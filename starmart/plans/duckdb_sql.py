@@ -414,7 +414,54 @@ SELECT coalesce(strftime(date_id, '%Y-%m'), 'none') AS year_month, count(*) AS f
        sum(price_in_usd) AS revenue, min(fact_id) AS min_fact_id, max(fact_id) AS max_fact_id
 FROM fact GROUP BY 1"""
 
+LATEST_EVENT_TIE_AUDIT = _W + f"""
+SELECT l.user_id, l.date, count(*) AS tied_events, l.event_id, l.country, l.device,
+       count(DISTINCT (coalesce('=' || c.country, ''), coalesce('=' || c.device, ''))) AS profiles
+FROM latest l JOIN cleaned c ON {_int('c.user_id')} = l.user_id AND c.date IS NOT DISTINCT FROM l.date
+GROUP BY l.user_id, l.date, l.event_id, l.country, l.device HAVING count(*) > 1"""
+
+DIM_USERS_HISTORY = _W + f""",
+stamps AS (
+  SELECT {_int('user_id')} AS user_id, date, country, device FROM cleaned
+  WHERE date IS NOT NULL AND {_int('user_id')} IN (SELECT user_id FROM dim_users)
+  QUALIFY row_number() OVER (PARTITION BY {_int('user_id')}, date ORDER BY event_id DESC) = 1),
+starts AS (
+  SELECT * FROM stamps
+  WINDOW w AS (PARTITION BY user_id ORDER BY date)
+  QUALIFY row_number() OVER w = 1 OR lag(country) OVER w IS DISTINCT FROM country OR lag(device) OVER w IS DISTINCT FROM device)
+SELECT user_id, country, device, date AS valid_from, lead(date) OVER (PARTITION BY user_id ORDER BY date) AS valid_to
+FROM starts"""
+
+FIRST_TOUCH_COHORTS = _W + f""",
+users AS (SELECT user_id, CAST(date_trunc('month', date) AS DATE) AS cohort_month FROM dim_users WHERE date IS NOT NULL),
+seen AS (
+  SELECT u.user_id, cohort_month, date_diff('month', cohort_month, date_trunc('month', c.date)) AS months_after, false AS bought, 0 AS revenue
+  FROM users u JOIN cleaned c ON {_int('c.user_id')} = u.user_id WHERE c.date IS NOT NULL
+  UNION ALL
+  SELECT u.user_id, cohort_month, date_diff('month', cohort_month, date_trunc('month', f.date_id)), true, price_in_usd
+  FROM users u JOIN mart_facts f ON f.user_id = u.user_id WHERE f.date_id IS NOT NULL)
+SELECT cohort_month, CAST(months_after AS INTEGER) AS months_after,
+       (SELECT count(*) FROM users u WHERE u.cohort_month = s.cohort_month) AS cohort_users,
+       count(DISTINCT user_id) AS active_users, count(DISTINCT user_id) FILTER (WHERE bought) AS buyers, sum(revenue) AS revenue
+FROM seen s GROUP BY ALL"""
+
+PRODUCTS_BOUGHT_TOGETHER = _W + """,
+bought AS (
+  SELECT DISTINCT f.user_id, f.ga_session_id, i.category, i.name, i.brand
+  FROM mart_facts f JOIN dim_item i ON f.item_id = i.item_id)
+SELECT a.category, a.name, a.brand, b.category AS other_category, b.name AS other_name, b.brand AS other_brand,
+       count(*) AS sessions_together,
+       count(*) / (SELECT count(*) FROM bought c WHERE c.category IS NOT DISTINCT FROM a.category
+                     AND c.name IS NOT DISTINCT FROM a.name AND c.brand IS NOT DISTINCT FROM a.brand) AS share
+FROM bought a JOIN bought b ON a.user_id = b.user_id AND a.ga_session_id = b.ga_session_id
+WHERE (a.category, a.name, a.brand) IS DISTINCT FROM (b.category, b.name, b.brand)
+GROUP BY a.category, a.name, a.brand, b.category, b.name, b.brand"""
+
 QUERIES = {
+    "latest_event_tie_audit": LATEST_EVENT_TIE_AUDIT,
+    "dim_users_history": DIM_USERS_HISTORY,
+    "first_touch_cohorts": FIRST_TOUCH_COHORTS,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER,
     "events_missing_country": EVENTS_MISSING_COUNTRY,
     "events_with_country": EVENTS_WITH_COUNTRY,
     "event_surrogate_key": EVENT_SURROGATE_KEY,

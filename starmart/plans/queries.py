@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.operators import analytics, quality
+from starmart.operators import analytics, behaviour, quality
 from starmart.operators.combine import attach_one_row
 from starmart.plans.build import CUSTOMER_VIEW, LTV_VIEW, PRODUCT_VIEW, StarBuild
 from starmart.schemas import ITEM_COLUMNS, MONEY_SUM, USER_COLUMNS
@@ -216,7 +216,8 @@ def mart_publish(spark: SparkSession, source_dir: str) -> DataFrame:
         )
         for name in views
     ]
-    return reduce(DataFrame.unionByName, parts)
+    # Stored, so that the report stays as it was when a later build takes over the names.
+    return b.warehouse.write(reduce(DataFrame.unionByName, parts), "mart_report")
 
 
 # ---- checks -----------------------------------------------------------------
@@ -360,6 +361,29 @@ def analytics_plan_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def latest_event_tie_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users whose latest cleaned events tie on date, to review the tie rule."""
+    return behaviour.latest_event_ties(open_build(spark, source_dir).cleaned)
+
+
+def dim_users_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each user's country and device over time, so a purchase can be read with the profile of its day."""
+    b = open_build(spark, source_dir)
+    return behaviour.user_history(b.cleaned, b.dim_users, lambda df: b.warehouse.write(df, "user_event_ranges"))
+
+
+def first_touch_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether users come back and buy in the months after their first touch."""
+    b = open_build(spark, source_dir)
+    return behaviour.first_touch_cohorts(b.dim_users, b.cleaned, b.fact)
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products bought in the same session, for recommendations and bundles."""
+    b = open_build(spark, source_dir)
+    return behaviour.products_bought_together(b.fact, b.dim_item)
+
+
 # ---- whole build and storage ------------------------------------------------
 
 def star_schema_build(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ it: downstream stages read the stored copy instead of recomputing it.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -43,6 +44,10 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _escape(path: str) -> str:
+    return path.replace("\\", "\\\\").replace("'", "\\'")
+
+
 class Warehouse:
     """A catalog database plus a run folder holding its tables' files."""
 
@@ -105,6 +110,40 @@ class Warehouse:
         schema = self.spark.table(self.qualified(name)).schema
         return self.spark.read.schema(schema).parquet(self.path(name))
 
+    def write_version(self, df: DataFrame, name: str, version: int) -> DataFrame:
+        """Replace table ``name`` by ``df`` in one step and return the stored rows.
+
+        The rows go to a new folder before the name points there: readers see
+        the old rows or the new ones, and a stop in between changes nothing.
+        ``version`` is kept with the table (see ``version``).
+        """
+        folder = f"{self.path(name)}-{uuid.uuid4().hex[:12]}-v{version}"
+        df.write.parquet(folder)
+        if self._location(name).startswith(self.run_dir):
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{_escape(folder)}'")
+        else:
+            self._drop(name)
+            self.spark.catalog.createTable(self.qualified(name), path=folder, source="parquet", schema=df.schema)
+        self.spark.catalog.refreshTable(self.qualified(name))
+        return self.current(name)
+
+    def _location(self, name: str) -> str:
+        """Folder that table ``name`` points to; empty for a view or no table."""
+        if not self.spark.catalog.tableExists(self.qualified(name)):
+            return ""
+        found = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").where("col_name = 'Location'").first()
+        return found["data_type"].removeprefix("file:") if found else ""
+
+    def version(self, name: str) -> int | None:
+        """Version that ``write_version`` last gave this run's table; None if it has none."""
+        location = self._location(name)
+        found = re.search(r"-v(-?[0-9]+)$", location)
+        return int(found[1]) if found and location.startswith(self.run_dir.removeprefix("file:")) else None
+
+    def current(self, name: str) -> DataFrame:
+        """The rows that table ``name`` has now; later versions don't change them."""
+        return self.spark.read.schema(self.spark.table(self.qualified(name)).schema).parquet(self._location(name))
+
     def create_partitioned(self, df: DataFrame, name: str, partition_column: str) -> DataFrame:
         """Create (or replace) table ``name`` partitioned by ``partition_column``."""
         self._drop(name)

@@ -11,7 +11,9 @@ schema. Each micro-batch runs in ``foreachBatch``:
    maximum, in feed_seq order.
 4. Append their new timestamps to ``dim_date`` (dates before facts).
 5. Append purchases to ``factsales`` as the batch build makes them, with
-   fact ids continuing in feed_seq order; dim_users is not refreshed.
+   fact ids continuing in feed_seq order.
+6. Optionally bring dim_users up to date with the country and device of each
+   user's latest event.
 
 Exactly-once: every maintained table is partitioned by ``batch_id`` (the
 initial build is batch -1) and each micro-batch overwrites only its own
@@ -25,7 +27,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,6 +49,8 @@ REJECTS = "feed_rejects"
 PROGRESS = "stream_progress"
 KNOWN_USERS = "known_user_ids"
 KNOWN_ITEMS = "known_item_ids"
+USERS = "dim_users"
+USER_VERSIONS = "dim_users_versions"
 
 # Micro-batches up to this many rows broadcast their own keys into lookups.
 BROADCAST_ROWS = 2_000_000
@@ -62,20 +66,28 @@ class StarRefresh:
         clean: bool = False,
         as_of: datetime.date | None = None,
         fill_dates: bool = True,
+        inserted_at: Column | None = None,
+        refresh_users: bool = False,
     ) -> None:
         """``clean`` quarantines and dedups feed rows before appending.
 
         ``as_of`` stamps every appended fact's date_id with that day's
         midnight instead of the event time (month, day and weekday still come
         from the event), reproducing an insert-time stamp; the default keeps
-        the event time, as the batch build does. ``fill_dates=False`` appends
-        new dates without their calendar columns.
+        the event time, as the batch build does. ``inserted_at`` does so with
+        the day each row was inserted, an expression over the feed's columns,
+        so that a replay gives the same days. ``fill_dates=False`` appends
+        new dates without their calendar columns. ``refresh_users`` keeps
+        dim_users current.
         """
         self.spark = spark
         self.warehouse = warehouse
         self.clean = clean
-        self.as_of = as_of
+        if as_of is not None:
+            inserted_at = F.lit(datetime.datetime.combine(as_of, datetime.time()))
+        self.inserted_at = inserted_at
         self.fill_dates = fill_dates
+        self.refresh_users = refresh_users
 
     # ---- setup ----------------------------------------------------------
 
@@ -111,7 +123,12 @@ class StarRefresh:
         wh.create_partitioned(progress, PROGRESS, BATCH)
         wh.write(build.sources.users.select("user_id").where(F.col("user_id").isNotNull()).distinct(), KNOWN_USERS)
         wh.write(build.sources.items.select("item_id").where(F.col("item_id").isNotNull()).distinct(), KNOWN_ITEMS)
-        return cls(spark, wh, clean=clean, **options)
+        refresh = cls(spark, wh, clean=clean, **options)
+        if refresh.refresh_users:
+            latest = build.latest_event_per_user.select("user_id", F.col("date").alias("seen_at"), F.col("event_id").alias("seen_event"))
+            first = build.dim_users.join(latest, "user_id", "left").withColumn(BATCH, F.lit(INITIAL_BATCH))
+            wh.create_partitioned(first, USER_VERSIONS, BATCH)
+        return refresh
 
     @property
     def checkpoint(self) -> str:
@@ -154,8 +171,8 @@ class StarRefresh:
     # ---- one micro-batch ------------------------------------------------
 
     def _table(self, session: SparkSession, name: str) -> DataFrame:
-        session.catalog.refreshTable(self.warehouse.qualified(name))
-        return session.table(self.warehouse.qualified(name))
+        """A table as the build stored it, read by its files."""
+        return session.read.schema(session.table(self.warehouse.qualified(name)).schema).parquet(self.warehouse.path(name))
 
     def _before(self, session: SparkSession, name: str, batch_id: int) -> DataFrame:
         """Rows of earlier batches, read by path so this batch may overwrite its own."""
@@ -206,7 +223,12 @@ class StarRefresh:
             wh.overwrite_partition(numbered.select("event_id", "feed_seq", *EVENT_COLUMNS), EVENTS, BATCH, batch_id)
             events = self._batch_rows(session, EVENTS, batch_id)
 
-            batch_dates = star.build_dim_date(events)
+            dates, stamps = events.select("date"), None
+            if self.inserted_at is not None:
+                day = F.date_trunc("day", self.inserted_at).cast(T.TimestampNTZType())
+                stamps = small(batch.select("feed_seq", day.alias("__stamp"))).join(events.select("feed_seq", "event_id"), "feed_seq")
+                dates = dates.union(stamps.select("__stamp").distinct())
+            batch_dates = star.build_dim_date(dates)
             known = self._before(session, DIM_DATE, batch_id).select("date_id")
             seen = known.join(small(batch_dates.select("date_id")), "date_id")
             new_dates = batch_dates.join(seen, "date_id", "left_anti")
@@ -218,14 +240,15 @@ class StarRefresh:
 
             purchases = star.typed_purchases(events)
             buyer_ids = purchases.select(F.col("__uid").alias("user_id")).where(F.col("user_id").isNotNull()).distinct()
-            dim_users = self._table(session, "dim_users").join(small(buyer_ids), "user_id")
+            dim_users = self._table(session, USERS).join(small(buyer_ids), "user_id")
             dim_item = self._table(session, "dim_item")
             rows = star.fact_rows(purchases, dim_item, dim_users)
-            if self.as_of is not None:
-                stamp = datetime.datetime.combine(self.as_of, datetime.time())
-                rows = rows.withColumn("date_id", F.lit(stamp).cast(T.TimestampNTZType()))
+            if stamps is not None:
+                rows = rows.join(stamps.select("event_id", "__stamp"), "event_id").withColumn("date_id", F.col("__stamp"))
             facts = star.number_facts(rows, start=next_fact)
             wh.overwrite_partition(facts, FACTS, BATCH, batch_id)
+            if self.refresh_users:
+                self._refresh_users(session, events, batch_id, small)
 
             stored_facts = self._batch_rows(session, FACTS, batch_id)
             progress = attach_one_row(
@@ -239,6 +262,28 @@ class StarRefresh:
         finally:
             batch.unpersist()
 
+    def _refresh_users(self, session: SparkSession, events: DataFrame, batch_id: int, small) -> None:
+        """Give users whose latest event came with this batch a new version, then store the newest ones as dim_users.
+
+        Versions are kept by batch and compared with earlier batches only, so a
+        replayed batch writes the same rows. An appended event is the latest if
+        no known one has a later date; null dates rank lowest.
+        """
+        latest = star.latest_event_per_user(events).select("user_id", F.col("country").alias("__country"), F.col("device").alias("__device"), F.col("date").alias("__at"), F.col("event_id").alias("__event"))
+        known = self._newest_users(self._before(session, USER_VERSIONS, batch_id).join(small(latest.select("user_id")), "user_id"))
+        later = F.col("seen_at").isNull() | F.coalesce(F.col("__at") >= F.col("seen_at"), F.lit(False))
+        changed = known.join(latest, "user_id").where(later).select(
+            "user_id", "ltv", "date", F.col("__country").alias("country"), F.col("__device").alias("device"), F.col("__at").alias("seen_at"), F.col("__event").alias("seen_event")
+        )
+        self.warehouse.overwrite_partition(changed, USER_VERSIONS, BATCH, batch_id)
+        newest = self._newest_users(self._before(session, USER_VERSIONS, batch_id + 1))
+        self.warehouse.write_version(newest.select("user_id", "ltv", "date", "country", "device"), USERS, batch_id)
+
+    @staticmethod
+    def _newest_users(versions: DataFrame) -> DataFrame:
+        newest = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc(BATCH)))
+        return versions.withColumn("__rn", newest).where("__rn = 1").drop("__rn", BATCH)
+
     def _accept(self, session: SparkSession, batch: DataFrame, small):
         """Split the batch into rows with known (or null) user and item ids, and the rest."""
         def known(table: str, column: str, flag: str) -> DataFrame:
@@ -253,7 +298,7 @@ class StarRefresh:
         item_ok = F.col("item_id").isNull() | F.col("__item_known").isNotNull()
         cols = batch.columns
         accepted = joined.where(user_ok & item_ok).select(*cols)
-        reason = F.when(~user_ok, F.lit("unknown_user")).otherwise(F.lit("unknown_item"))
+        reason = F.when(~user_ok & ~item_ok, F.lit("unknown_both")).when(~user_ok, F.lit("unknown_user")).otherwise(F.lit("unknown_item"))
         rejected = joined.where(~(user_ok & item_ok)).select(*cols, reason.alias("reason"))
         return accepted, rejected
 
@@ -275,10 +320,24 @@ class StarRefresh:
 
     # ---- reading the maintained tables ---------------------------------
 
+    # Tables are read by this run's files: later batches and builds don't change the rows.
+
     def table(self, name: str) -> DataFrame:
         """A maintained table without its batch column."""
-        return self._table(self.spark, name).drop(BATCH)
+        rows = self.warehouse.read_partitions(name, BATCH).drop(BATCH)
+        return rows.drop("event_id") if name == FACTS else rows
 
     def appended(self, name: str) -> DataFrame:
         """Rows the stream added to a maintained table (batches 0 and later)."""
-        return self._table(self.spark, name).where(F.col(BATCH) > F.lit(INITIAL_BATCH)).drop(BATCH)
+        rows = self.warehouse.read_partitions(name, BATCH).where(F.col(BATCH) > F.lit(INITIAL_BATCH)).drop(BATCH)
+        return rows.drop("event_id") if name == FACTS else rows
+
+    def appended_facts(self) -> DataFrame:
+        """Appended facts beside the feed row that each came from: all fact columns, event_id, feed_seq, sold_at, event_country."""
+        facts = self.warehouse.read_partitions(FACTS, BATCH).where(F.col(BATCH) > F.lit(INITIAL_BATCH)).drop(BATCH)
+        events = self.appended(EVENTS).select("event_id", "feed_seq", F.col("date").alias("sold_at"), F.col("country").alias("event_country"))
+        return facts.join(events, "event_id")
+
+    def users(self) -> DataFrame:
+        """dim_users as it is stored now."""
+        return self.warehouse.current(USERS)

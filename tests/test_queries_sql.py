@@ -14,6 +14,7 @@ ODD = [
     "unmatched_purchases", "customer_purchase_summary", "sales_by_item_category",
     "user_ltv_summary", "pk_violations", "fk_violations", "schema_violations",
     "missing_value_profile", "sessions_per_user", "ltv_by_country", "high_ltv_users",
+    "latest_event_tie_audit", "dim_users_history", "first_touch_cohorts", "products_bought_together",
 ]
 
 
