@@ -136,14 +136,19 @@ def fit_machine(insults: list[str], clean: list[str], landmarks: list[str], clas
     rows = np.vstack([bad, windows(clean, classes)[0]])
     y = np.repeat([1.0, -1.0], [len(bad), len(rows) - len(bad)])
     mark_at, mark_weight, mark_size = _features(marks)
-    dense = np.zeros((len(marks), LETTERS**3), np.float32)
+    # Only the subsequences that landmarks have get a column; column 0 stands for all others.
+    used = np.setdiff1d(mark_at, [0])
+    column = np.zeros(LETTERS**3, np.int32)
+    column[used] = np.arange(1, len(used) + 1)
+    dense = np.zeros((len(marks), len(used) + 1), np.float32)
     for m in range(len(marks)):
-        dense[m] = np.bincount(mark_at[:, m], mark_weight, LETTERS**3) / mark_size[m]
+        dense[m] = np.bincount(column[mark_at[:, m]], mark_weight, len(used) + 1) / mark_size[m]
     dense[:, 0] = 0
-    k_marks = np.array([mark_weight @ own[mark_at] / mark_size for own in dense]).T
+    k_marks = np.array([mark_weight @ own[column[mark_at]] / mark_size for own in dense]).T
     k_rows = np.empty((len(rows), len(marks)))
     for begin in range(0, len(rows), BLOCK_ROWS):
         at, weight, size = _features(rows[begin : begin + BLOCK_ROWS])
+        at = column[at]
         for m, own in enumerate(dense):
             k_rows[begin : begin + BLOCK_ROWS, m] = weight @ own[at] / size
     values, vectors = np.linalg.eigh((k_marks + k_marks.T) / 2)
@@ -167,8 +172,9 @@ def fit_machine(insults: list[str], clean: list[str], landmarks: list[str], clas
         w = w + size_of_step * step
         if size_of_step * np.abs(step).max() < 1e-6:
             break
-    weights = (root @ w[:-1]) @ dense
-    return ToxicityModel(weights.astype(np.float32), float(w[-1]))
+    weights = np.zeros(LETTERS**3, np.float32)
+    weights[used] = ((root @ w[:-1]) @ dense)[1:]
+    return ToxicityModel(weights, float(w[-1]))
 
 
 def _word_counts(sample: DataFrame) -> DataFrame:
