@@ -13,7 +13,6 @@ Decoding looks every id up in one byte string through a table of offsets.
 from __future__ import annotations
 
 import json
-import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,6 +22,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from starmart.llm.chunks import MOST_CHUNKS, ChunkEncoder, ragged, slices
 
@@ -40,27 +40,25 @@ def byte_letters() -> dict[str, int]:
 class BpeModel:
     """Vocabulary, merge order and text rules of a tokenizer file.
 
-    Supports byte-level BPE that splits texts by a pattern and drops white
-    space, with NFC, replacement and lower-casing as normalizers; anything
-    else is refused.
+    Supports byte-level BPE with an end-of-word suffix; anything else is refused.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
         spec = json.loads(tokenizer_json)
         model = spec["model"]
         suffix = model.get("end_of_word_suffix") or ""
-        split, level = spec["pre_tokenizer"]["pretokenizers"]
-        steps = spec["normalizer"]["normalizers"]
-        known = {"NFC", "Replace", "Lowercase"}
-        if model["type"] != "BPE" or not suffix or level["type"] != "ByteLevel" or not split["invert"] or {s["type"] for s in steps} - known:
+        rules = spec["pre_tokenizer"].get("pretokenizers", [spec["pre_tokenizer"]])
+        if model["type"] != "BPE" or not suffix or rules[-1]["type"] != "ByteLevel":
             raise ValueError("not a word-level byte-pair tokenizer")
-        self._steps = [(s["type"], regex.compile(s["pattern"]["Regex"]) if s["type"] == "Replace" else None, s.get("content")) for s in steps]
-        self._words = regex.compile(split["pattern"]["Regex"])
+        # Normalizing and word splitting follow the library's own character tables.
+        rules = Tokenizer.from_str(tokenizer_json)
+        self._normalizer, self._splitter = rules.normalizer, rules.pre_tokenizer
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._added = regex.compile("|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) or "(?!)")
         self.vocabulary: dict[str, int] = model["vocab"]
 
         letters = byte_letters()
+        self._bytes = str.maketrans({letter: chr(b) for letter, b in letters.items()})
 
         def symbols(token: str) -> str:
             last = token.endswith(suffix)
@@ -128,24 +126,19 @@ class BpeModel:
                 token = longest[at]
         return found[::-1]
 
-    def _normal(self, text: str) -> str:
-        for kind, pattern, content in self._steps:
-            if kind == "NFC":
-                text = unicodedata.normalize("NFC", text)
-            elif kind == "Replace":
-                text = pattern.sub(content, text)
-            else:  # letter by letter: a sigma at a word's end gets no special form
-                text = text.lower() if text.isascii() else "".join(map(str.lower, text))
-        return text
+    def _words(self, text: str) -> list[str]:
+        """The words of a text, in the letters that stand for bytes."""
+        normal = self._normalizer.normalize_str(text) if self._normalizer else text
+        return [word for word, _ in self._splitter.pre_tokenize_str(normal)]
 
     def encode(self, text: str) -> list[int]:
         """Token ids of a text."""
         ids: list[int] = []
         begin = 0
         for special in [*self._added.finditer(text), None]:
-            for word in self._words.findall(self._normal(text[begin : special.start() if special else len(text)])):
+            for word in self._words(text[begin : special.start() if special else len(text)]):
                 if word not in self._remembered:
-                    symbols = word.encode("utf-8", "surrogatepass").decode("latin-1")
+                    symbols = word.translate(self._bytes)
                     self._remembered[word] = self.encode_word(symbols[:-1] + chr(ord(symbols[-1]) + LAST))
                 ids += self._remembered[word]
             if special:

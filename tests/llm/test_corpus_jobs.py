@@ -283,3 +283,11 @@ def test_toxicity_learns_from_labelled_sentences(spark, empty):
     nothing = toxicity.train(empty, known.select("doc_id", "toxic"))
     assert {r.predicted for r in toxicity.score_documents(known, nothing).collect()} == {0}
     assert toxicity.drop_toxic(empty, models[0]).count() == 0
+
+
+def test_every_character_is_encoded_like_the_library(tokenizer):
+    characters = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    texts = [" ".join(f"{c} a{c}b" for c in characters[k : k + 64]) for k in range(0, len(characters), 64)]
+    model = bpe.BpeModel(tokenizer[0])
+    for text, expected in zip(texts, tokenizer[1].encode_batch(texts, add_special_tokens=False)):
+        assert model.encode(text) == expected.ids, ascii(text[:20])
