@@ -185,16 +185,17 @@ def _word_counts(sample: DataFrame) -> DataFrame:
     one text don't pass for evidence.
     """
     words = F.split(F.lower(F.regexp_replace("text", r"[^\p{L}\s]", "")), r"\s+")
-    texts = sample.select("toxic", words.alias("words"))
-    ends = []
+    texts = sample.select("doc_id", "toxic", words.alias("words"))
+    marks, ends = texts, []
     for seed in (0, 1):
         triples = F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("words") - 2)), lambda k, seed=seed: F.xxhash64(F.slice("words", k, 3), F.lit(seed)))
-        texts = texts.withColumn("triples", triples).withColumn(f"low{seed}", F.array_min("triples")).withColumn(f"high{seed}", F.array_max("triples")).drop("triples")
+        marks = marks.withColumn("triples", triples).withColumn(f"low{seed}", F.array_min("triples")).withColumn(f"high{seed}", F.array_max("triples")).drop("triples")
         ends += [f"low{seed}", f"high{seed}"]
-    texts = texts.withColumn("group", F.col("low0"))
+    # Only the marks are grouped; the words follow once.
+    groups = marks.select("doc_id", "toxic", *ends, F.col("low0").alias("group"))
     for end in ends[1:] + ends:
-        texts = texts.withColumn("group", F.min("group").over(Window.partitionBy("toxic", end)))
-    apart = texts.groupBy("toxic", "group").agg(F.min("words").alias("words"))
+        groups = groups.withColumn("group", F.min("group").over(Window.partitionBy("toxic", end)))
+    apart = texts.join(groups.select("doc_id", "toxic", "group"), ["doc_id", "toxic"]).groupBy("toxic", "group").agg(F.min("words").alias("words"))
     each = apart.select("toxic", F.explode(F.array_distinct("words")).alias("word")).where(F.length("word") > 2)
     return each.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
 
