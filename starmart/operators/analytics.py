@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from starmart.functions import weekday_number
 from starmart.operators.combine import attach_one_row
 from starmart.operators.marts import mart_facts
+from starmart.operators.quantiles import exact_quantiles
 from starmart.schemas import MONEY_SUM
 
 _attach = attach_one_row
@@ -165,10 +166,10 @@ def high_ltv_users(fact: DataFrame, dim_users: DataFrame, quantile: float = 0.9,
     """
     buyers = _buyer_activity(fact, dim_users)
     if approximate:
-        threshold = F.percentile_approx("ltv", quantile, 10_000)
+        cut = buyers.agg(F.percentile_approx("ltv", quantile, 10_000).cast(T.DoubleType()).alias("__cut"))
     else:
-        threshold = F.percentile(F.col("ltv"), F.lit(quantile))
-    cut = buyers.agg(threshold.cast(T.DoubleType()).alias("__cut"))
+        together = buyers.select(F.lit(True).alias("all"), "ltv")
+        cut = exact_quantiles(together, "all", "ltv", [quantile]).select(F.col("quantiles")[0].alias("__cut"))
     return (
         _attach(buyers, cut)
         .where(F.col("ltv").cast(T.DoubleType()) >= F.col("__cut"))
@@ -192,17 +193,18 @@ def ltv_by_country(dim_users: DataFrame, approximate: bool = False) -> DataFrame
     bases too large to count every distinct value.
     """
     ltv = F.col("ltv")
-    if approximate:
-        qs = F.percentile_approx(ltv, [0.25, 0.5, 0.75], 10_000)
-    else:
-        qs = F.percentile(ltv, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    quartiles = [0.25, 0.5, 0.75]
+    sketch = F.percentile_approx(ltv, quartiles, 10_000) if approximate else F.lit(None)
     agg = dim_users.groupBy("country").agg(
         F.count(F.lit(1)).alias("users"),
         F.avg(ltv.cast(T.DoubleType())).alias("mean_ltv"),
         F.min(ltv).alias("min_ltv"),
-        qs.alias("__q"),
+        sketch.alias("__q"),
         F.max(ltv).alias("max_ltv"),
     )
+    if not approximate:
+        exact = exact_quantiles(dim_users, "country", "ltv", quartiles).select(F.col("country").alias("__country"), F.col("quantiles").alias("__q"))
+        agg = agg.drop("__q").join(exact, F.col("country").eqNullSafe(F.col("__country")), "left")
     return agg.select(
         "country",
         "users",

@@ -6,6 +6,7 @@ operator that returns its violations; an empty result means the rule holds.
 
 from __future__ import annotations
 
+import itertools
 import math
 
 from pyspark.ml.feature import Bucketizer
@@ -22,6 +23,8 @@ _ORDER = "__sk_order"
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 # Smallest bucket worth its own task when spreading small inputs over cores.
 MIN_ROWS_PER_BUCKET = 20_000
+# Value ranges counted for each bucket, before small neighbours are merged.
+RANGES_PER_BUCKET = 8
 
 
 def primary_key_violations(df: DataFrame, key: str | Column, check_name: str) -> DataFrame:
@@ -73,45 +76,59 @@ def _as_key_text(c: Column) -> Column:
     return c.cast(T.StringType())
 
 
-def order_buckets(
-    df: DataFrame,
-    order_by: str,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    dense_order: bool = False,
-) -> DataFrame:
-    """Add a bucket number that grows with ``order_by`` (numeric).
+def _value_ranges(df: DataFrame, order_by: str, rows_per_bucket: int) -> list[tuple[float, int]]:
+    """Consecutive value ranges of ``order_by`` as (lower bound, rows), each with about ``rows_per_bucket`` rows at most.
+
+    Ranges of equal width are counted first. One that is too full is cut again
+    between its own smallest and largest value, until it is small enough or
+    holds a single value; then small neighbours are merged. Tasks exchange only
+    counts, and the bounds stay in proportion to the number of ranges.
+    """
+    order = F.col(order_by).cast(T.DoubleType())
+    total, low, high = df.agg(F.count(F.lit(1)), F.min(order), F.max(order)).first()
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    wanted = max(1, math.ceil(total / rows_per_bucket), min(2 * cores, total // MIN_ROWS_PER_BUCKET))
+    if wanted == 1:
+        return [(-math.inf, total)]
+    most = math.ceil(total / wanted)
+
+    def steps(a: float, b: float, rows: int) -> set[float]:
+        n = RANGES_PER_BUCKET * math.ceil(rows / most)
+        return {a + (b / n - a / n) * i for i in range(n + 1)}
+
+    bounds, finer = [-math.inf], steps(low, high, total)
+    while finer:
+        bounds = sorted({*bounds, *finer})
+        per_range = _in_value_ranges(df.select(order_by), order_by, bounds).groupBy(_BUCKET)
+        found = {int(r[0]): r[1:] for r in per_range.agg(F.count(F.lit(1)), F.min(order), F.max(order)).collect()}
+        full = [(a, b, n) for n, a, b in found.values() if n > most and a < b]
+        finer = {x for a, b, n in full for x in steps(a, b, n)} - set(bounds)
+    merged: list[tuple[float, int]] = []
+    for k, bound in enumerate(bounds):
+        rows = found[k][0] if k in found else 0
+        if merged and merged[-1][1] + rows <= most:
+            merged[-1] = (merged[-1][0], merged[-1][1] + rows)
+        else:
+            merged.append((bound, rows))
+    return merged
+
+
+def _in_value_ranges(df: DataFrame, order_by: str, bounds: list[float]) -> DataFrame:
+    """Add the number of the value range that each row lies in."""
+    if len(bounds) == 1:
+        return df.withColumn(_BUCKET, F.lit(0.0))
+    bucketizer = Bucketizer(splits=[*bounds, math.inf], inputCol=_ORDER, outputCol=_BUCKET)
+    return bucketizer.transform(df.withColumn(_ORDER, F.col(order_by).cast(T.DoubleType()))).drop(_ORDER)
+
+
+def order_buckets(df: DataFrame, order_by: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Add a bucket number that grows with ``order_by`` (numeric, never null).
 
     Every row of bucket b precedes every row of bucket b + 1 in the order, so
     an ordered computation can run per bucket and be stitched together from
-    a small per-bucket table. Buckets are value ranges: fixed-width with
-    ``dense_order``, else bounded by approximate quantiles (two small jobs
-    size them: a count, then the quantiles of the one column).
+    a small per-bucket table. Small jobs count the rows of value ranges first.
     """
-    order = F.col(order_by)
-    if dense_order:
-        bucketed = df.withColumn(_BUCKET, F.floor(order / F.lit(rows_per_bucket)))
-    else:
-        total = df.count()
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        n_buckets = max(
-            1,
-            math.ceil(total / rows_per_bucket),
-            min(2 * cores, total // MIN_ROWS_PER_BUCKET),
-        )
-        if n_buckets == 1:
-            bucketed = df.withColumn(_BUCKET, F.lit(0))
-        else:
-            fractions = [i / n_buckets for i in range(1, n_buckets)]
-            accuracy = max(10_000, 4 * n_buckets)
-            bounds = df.agg(
-                F.percentile_approx(order.cast(T.DoubleType()), fractions, accuracy)
-            ).first()[0]
-            splits = [-math.inf] + sorted({float(b) for b in bounds}) + [math.inf]
-            bucketizer = Bucketizer(splits=splits, inputCol=_ORDER, outputCol=_BUCKET)
-            bucketed = bucketizer.transform(
-                df.withColumn(_ORDER, order.cast(T.DoubleType()))
-            ).drop(_ORDER)
-    return bucketed
+    return _in_value_ranges(df, order_by, [bound for bound, _ in _value_ranges(df, order_by, rows_per_bucket)])
 
 
 def add_surrogate_key(
@@ -132,18 +149,25 @@ def add_surrogate_key(
 
     With ``dense_order`` the values are known to be near-dense integers (such
     as ids 1..N), so fixed-width ranges of ``rows_per_bucket`` values bound
-    every bucket and no sampling pass is needed. Otherwise bucket bounds are
-    approximate quantiles of the column, so gaps in the values cannot crowd
-    many rows into one bucket; sizing them runs two small aggregate jobs
-    (a count, then the quantiles of the one column) when this is called.
+    every bucket and nothing is counted beforehand. Otherwise small jobs count
+    the rows of value ranges when this is called, and those counts are the
+    offsets too.
     """
     order = F.col(order_by)
-    bucketed = order_buckets(df, order_by, rows_per_bucket, dense_order)
-    counts = bucketed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("__sk_n"))
-    running = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        _BUCKET, F.coalesce(F.sum("__sk_n").over(running), F.lit(0)).alias(_OFFSET)
-    )
+    if dense_order:
+        bucketed = df.withColumn(_BUCKET, F.floor(order / F.lit(rows_per_bucket)))
+        counts = bucketed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("__sk_n"))
+        running = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = counts.select(
+            _BUCKET, F.coalesce(F.sum("__sk_n").over(running), F.lit(0)).alias(_OFFSET)
+        )
+    else:
+        ranges = _value_ranges(df, order_by, rows_per_bucket)
+        bucketed = _in_value_ranges(df, order_by, [bound for bound, _ in ranges])
+        before = itertools.accumulate((rows for _, rows in ranges), initial=0)
+        offsets = df.sparkSession.createDataFrame(
+            [(float(k), rows) for k, rows in zip(range(len(ranges)), before)], f"{_BUCKET} double, {_OFFSET} long"
+        )
     within = Window.partitionBy(_BUCKET).orderBy(order)
     return (
         bucketed.join(F.broadcast(offsets), _BUCKET)

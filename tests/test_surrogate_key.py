@@ -2,9 +2,7 @@
 
 import random
 
-
-
-from starmart.operators.constraints import add_surrogate_key
+from starmart.operators.constraints import BUCKET_COLUMN, add_surrogate_key, order_buckets
 
 
 def _check(spark, values, **kw):
@@ -14,7 +12,7 @@ def _check(spark, values, **kw):
     return got
 
 
-def test_quantile_buckets_match_sort(spark):
+def test_crowded_values_match_sort(spark):
     rng = random.Random(7)
     # Sparse values with a dense cluster holding a third of the rows.
     values = rng.sample(range(10**12), 2000) + list(range(5_000_000, 5_001_000))
@@ -23,6 +21,13 @@ def test_quantile_buckets_match_sort(spark):
     assert got == expected
 
 
+def test_crowded_ranges_are_cut_again(spark):
+    values = [*range(10**15, 10**15 + 1500), *range(0, 10**12, 10**10), -(10**17), 10**17]
+    df = spark.createDataFrame([(v,) for v in values], "k long")
+    sizes = [r["count"] for r in order_buckets(df, "k", rows_per_bucket=200).groupBy(BUCKET_COLUMN).count().collect()]
+    assert sum(sizes) == len(values) and max(sizes) <= 200 and len(sizes) < 20
+
+
 def test_dense_buckets_and_start(spark):
     values = [v for v in range(1, 3000) if v % 7]
     got = _check(spark, values, rows_per_bucket=100, dense_order=True, start=501)
