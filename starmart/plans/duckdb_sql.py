@@ -457,7 +457,62 @@ FROM bought a JOIN bought b ON a.user_id = b.user_id AND a.ga_session_id = b.ga_
 WHERE (a.category, a.name, a.brand) IS DISTINCT FROM (b.category, b.name, b.brand)
 GROUP BY a.category, a.name, a.brand, b.category, b.name, b.brand"""
 
+PRODUCT_RECOMMENDATIONS = _W + """,
+products AS (SELECT min(item_id) AS p, category, name, brand FROM dim_item GROUP BY category, name, brand),
+bought AS (
+  SELECT DISTINCT f.user_id, f.ga_session_id, p
+  FROM mart_facts f JOIN dim_item i ON f.item_id = i.item_id
+  JOIN products q ON (i.category, i.name, i.brand) IS NOT DISTINCT FROM (q.category, q.name, q.brand)),
+together AS (
+  SELECT a.p AS x, b.p AS y, count(*) AS n FROM bought a JOIN bought b USING (user_id, ga_session_id)
+  WHERE a.p <> b.p GROUP BY a.p, b.p),
+owned AS (SELECT DISTINCT user_id, p FROM bought),
+scores AS (SELECT user_id, y AS p, sum(n) AS score FROM owned JOIN together ON p = x GROUP BY user_id, y)
+SELECT user_id, CAST(row_number() OVER w AS INTEGER) AS product_rank, category, name, brand, CAST(score AS BIGINT) AS score
+FROM scores s JOIN products USING (p)
+WHERE NOT EXISTS (SELECT 1 FROM owned o WHERE o.user_id = s.user_id AND o.p = s.p)
+WINDOW w AS (PARTITION BY user_id ORDER BY score DESC, category NULLS LAST, name NULLS LAST, brand NULLS LAST)
+QUALIFY product_rank <= 10"""
+
+FACT_SESSIONS = _W + f""",
+visits AS (
+  SELECT {_int('user_id')} AS user_id, {_int('ga_session_id')} AS ga_session_id, country, device, date, event_id,
+         list_position(['add_to_cart', 'begin_checkout', 'add_shipping_info', 'add_payment_info', 'purchase'], type) AS step
+  FROM cleaned WHERE {_int('user_id')} IN (SELECT user_id FROM dim_users) AND {_int('ga_session_id')} IS NOT NULL),
+last_seen AS (
+  SELECT * FROM visits
+  QUALIFY row_number() OVER (PARTITION BY user_id, ga_session_id ORDER BY date DESC NULLS LAST, event_id DESC) = 1)
+SELECT v.user_id, v.ga_session_id, any_value(l.country) AS country, any_value(l.device) AS device,
+       min(v.date) AS started_at, max(v.date) AS ended_at, count(*) AS events,
+       ['add_to_cart', 'begin_checkout', 'add_shipping_info', 'add_payment_info', 'purchase'][nullif(max(v.step), 0)] AS furthest_step,
+       (SELECT count(*) FROM mart_facts f WHERE f.user_id = v.user_id AND f.ga_session_id = v.ga_session_id) AS purchases,
+       coalesce((SELECT sum(price_in_usd) FROM mart_facts f WHERE f.user_id = v.user_id AND f.ga_session_id = v.ga_session_id), 0) AS revenue
+FROM visits v JOIN last_seen l ON v.user_id = l.user_id AND v.ga_session_id = l.ga_session_id
+GROUP BY v.user_id, v.ga_session_id"""
+
+CUSTOMER_RFM_SCORES = _W + """,
+buyers AS (
+  SELECT user_id, max(CAST(date_id AS DATE)) AS day, count(DISTINCT ga_session_id) AS sessions, sum(price_in_usd) AS revenue
+  FROM mart_facts WHERE date_id IS NOT NULL GROUP BY user_id)
+SELECT user_id, CAST((SELECT max(day) FROM buyers) - day AS INTEGER) AS recency_days, sessions, revenue,
+       CAST(1 + 5 * (rank() OVER (ORDER BY day) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY sessions) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY revenue) - 1) // count(*) OVER () AS INTEGER) AS revenue_score
+FROM buyers"""
+
+ABANDONED_CARTS = _W + f""",
+typed AS (SELECT {_int('user_id')} AS user_id, {_int('item_id')} AS item_id, type, date FROM cleaned WHERE date IS NOT NULL),
+added AS (SELECT user_id, item_id, max(date) AS last_added FROM typed WHERE type = 'add_to_cart' GROUP BY user_id, item_id)
+SELECT a.user_id, a.item_id, last_added, i.name, i.category, i.price_in_usd
+FROM added a JOIN dim_item i ON a.item_id = i.item_id JOIN dim_users u ON a.user_id = u.user_id
+WHERE NOT EXISTS (SELECT 1 FROM typed t WHERE t.type = 'purchase' AND t.user_id = a.user_id
+                    AND t.item_id = a.item_id AND t.date >= last_added)"""
+
 QUERIES = {
+    "product_recommendations": PRODUCT_RECOMMENDATIONS,
+    "fact_sessions": FACT_SESSIONS,
+    "customer_rfm_scores": CUSTOMER_RFM_SCORES,
+    "abandoned_carts": ABANDONED_CARTS,
     "latest_event_tie_audit": LATEST_EVENT_TIE_AUDIT,
     "dim_users_history": DIM_USERS_HISTORY,
     "first_touch_cohorts": FIRST_TOUCH_COHORTS,

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.operators import analytics, behaviour, quality
+from starmart.operators import analytics, behaviour, customers, quality
 from starmart.operators.combine import attach_one_row
 from starmart.plans.build import CUSTOMER_VIEW, LTV_VIEW, PRODUCT_VIEW, StarBuild
 from starmart.schemas import ITEM_COLUMNS, MONEY_SUM, USER_COLUMNS
@@ -384,6 +384,29 @@ def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     return behaviour.products_bought_together(b.fact, b.dim_item)
 
 
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each buyer, ten products that go with theirs, for targeted marketing."""
+    b = open_build(spark, source_dir)
+    return behaviour.product_recommendations(b.fact, b.dim_item)
+
+
+def fact_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visits with their furthest funnel step and purchases, stored as table fact_sessions."""
+    b = open_build(spark, source_dir)
+    return b.warehouse.write(customers.sessions(b.cleaned, b.dim_users, b.fact), "fact_sessions")
+
+
+def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buyers scored on recency, frequency and revenue, to choose whom to target."""
+    return customers.rfm_scores(open_build(spark, source_dir).fact)
+
+
+def abandoned_carts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Items left in carts, with their price, for reminders."""
+    b = open_build(spark, source_dir)
+    return customers.abandoned_carts(b.cleaned, b.dim_users, b.dim_item)
+
+
 # ---- whole build and storage ------------------------------------------------
 
 def star_schema_build(spark: SparkSession, source_dir: str) -> DataFrame:

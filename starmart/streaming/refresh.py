@@ -15,6 +15,8 @@ schema. Each micro-batch runs in ``foreachBatch``:
 6. Optionally bring dim_users up to date with the country and device of each
    user's latest event.
 
+With ``by_day`` the events are also stored by calendar day.
+
 Exactly-once: every maintained table is partitioned by ``batch_id`` (the
 initial build is batch -1) and each micro-batch overwrites only its own
 partition, computing the next ids and the anti-joins from earlier batches
@@ -37,6 +39,7 @@ from starmart.operators.constraints import add_surrogate_key
 from starmart.plans.build import StarBuild
 from starmart.schemas import DEDUP_KEY, EVENT_COLUMNS, EVENT_FEED
 from starmart.sources.warehouse import Warehouse
+from starmart.streaming.event_days import EventsByDay
 
 BATCH = "batch_id"
 INITIAL_BATCH = -1
@@ -68,6 +71,7 @@ class StarRefresh:
         fill_dates: bool = True,
         inserted_at: Column | None = None,
         refresh_users: bool = False,
+        by_day: bool = False,
     ) -> None:
         """``clean`` quarantines and dedups feed rows before appending.
 
@@ -78,7 +82,8 @@ class StarRefresh:
         the day each row was inserted, an expression over the feed's columns,
         so that a replay gives the same days. ``fill_dates=False`` appends
         new dates without their calendar columns. ``refresh_users`` keeps
-        dim_users current.
+        dim_users current. ``by_day`` also stores the events by day, and then
+        looks for repeats only in the days of a batch.
         """
         self.spark = spark
         self.warehouse = warehouse
@@ -88,6 +93,7 @@ class StarRefresh:
         self.inserted_at = inserted_at
         self.fill_dates = fill_dates
         self.refresh_users = refresh_users
+        self.by_day = EventsByDay(warehouse) if by_day else None
 
     # ---- setup ----------------------------------------------------------
 
@@ -124,6 +130,8 @@ class StarRefresh:
         wh.write(build.sources.users.select("user_id").where(F.col("user_id").isNotNull()).distinct(), KNOWN_USERS)
         wh.write(build.sources.items.select("item_id").where(F.col("item_id").isNotNull()).distinct(), KNOWN_ITEMS)
         refresh = cls(spark, wh, clean=clean, **options)
+        if refresh.by_day:
+            refresh.by_day.add(cleaned, INITIAL_BATCH)
         if refresh.refresh_users:
             latest = build.latest_event_per_user.select("user_id", F.col("date").alias("seen_at"), F.col("event_id").alias("seen_event"))
             first = build.dim_users.join(latest, "user_id", "left").withColumn(BATCH, F.lit(INITIAL_BATCH))
@@ -222,6 +230,8 @@ class StarRefresh:
             numbered = add_surrogate_key(accepted, "event_id", "feed_seq", start=next_event)
             wh.overwrite_partition(numbered.select("event_id", "feed_seq", *EVENT_COLUMNS), EVENTS, BATCH, batch_id)
             events = self._batch_rows(session, EVENTS, batch_id)
+            if self.by_day:
+                self.by_day.add(events, batch_id)
 
             dates, stamps = events.select("date"), None
             if self.inserted_at is not None:
@@ -312,7 +322,10 @@ class StarRefresh:
         """
         first = quality.dedup_keep_first(rows, DEDUP_KEY, "feed_seq")
         keys = first.select(*[F.col(k).alias(f"__b_{k}") for k in DEDUP_KEY])
-        stored = self._before(session, EVENTS, batch_id).select(*DEDUP_KEY)
+        if self.by_day:
+            stored = self.by_day.rows(first).where(F.col(BATCH) < F.lit(batch_id)).select(*DEDUP_KEY)
+        else:
+            stored = self._before(session, EVENTS, batch_id).select(*DEDUP_KEY)
         probe = [stored[k].eqNullSafe(keys[f"__b_{k}"]) for k in DEDUP_KEY]
         hits = stored.join(small(keys), probe).select(*[f"__b_{k}" for k in DEDUP_KEY]).distinct()
         again = [first[k].eqNullSafe(hits[f"__b_{k}"]) for k in DEDUP_KEY]

@@ -15,6 +15,7 @@ ODD = [
     "user_ltv_summary", "pk_violations", "fk_violations", "schema_violations",
     "missing_value_profile", "sessions_per_user", "ltv_by_country", "high_ltv_users",
     "latest_event_tie_audit", "dim_users_history", "first_touch_cohorts", "products_bought_together",
+    "product_recommendations", "fact_sessions", "customer_rfm_scores", "abandoned_carts",
 ]
 
 
