@@ -204,11 +204,31 @@ def hub_pairs(placed: DataFrame, links: DataFrame, sketched: DataFrame, percent:
     return pairs.mapInArrow(possible, "a long, b long")
 
 
+def cells_of_regions(placed: DataFrame) -> DataFrame:
+    """root, low, high, part, doc_id, component: regions cut into cells that tasks compare.
+
+    Two documents of different components meet in one cell: that of their parts,
+    or of the part they share (low = high). In a large region the largest
+    component has parts of its own, below 0, that meet only those of the other
+    documents: copies that are joined already cost one row each, not one per block.
+    """
+    sizes = placed.groupBy("root", "component").agg(F.count(F.lit(1)).alias("n"))
+    # Of two documents in a region, one is its hub: they have been compared.
+    regions = sizes.groupBy("root").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("most")).where("n > 2 and most.n < n")
+    large = F.col("n") > BLOCK
+    main, joined = F.when(large, F.col("most.component")), F.when(large, F.col("most.n")).otherwise(0)
+    regions = regions.select("root", main.alias("main"), F.ceil(joined / BLOCK).alias("main_parts"), F.ceil((F.col("n") - joined) / BLOCK).alias("parts"))
+    hashed, in_main = F.xxhash64("doc_id"), F.col("component").eqNullSafe(F.col("main"))
+    rows = placed.join(regions, "root").withColumn("part", F.when(in_main, -1 - F.pmod(hashed, "main_parts")).otherwise(F.pmod(hashed, "parts")))
+    first = F.when(in_main, F.lit(0)).otherwise(-F.col("main_parts"))
+    rows = rows.withColumn("other", F.explode(F.sequence(first, F.col("parts") - 1)))
+    return rows.select("root", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "doc_id", "component")
+
+
 def open_pairs(placed: DataFrame, sketched: DataFrame, percent: int, every: bool) -> DataFrame:
     """Pairs within a region that may be links between two components.
 
-    All of them, or for each two components the pair that is most alike. A
-    large region is cut into blocks, and each two blocks are a cell of their own.
+    All of them, or for each two components the pair that is most alike.
     """
 
     def compare(root, low, high, part, ids, component, size, bits) -> pa.RecordBatch:
@@ -242,12 +262,9 @@ def open_pairs(placed: DataFrame, sketched: DataFrame, percent: int, every: bool
         if held is not None:
             yield compare(*held)
 
-    # Of two documents in a region, one is its hub: they have been compared.
-    regions = placed.groupBy("root").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("first"), F.max("component").alias("last")).where("n > 2 and first < last")
-    rows = placed.join(regions.select("root", F.ceil(F.col("n") / BLOCK).alias("parts")), "root").join(sketched, "doc_id")
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts")).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
     key = ["root", "low", "high"]
-    rows = rows.select("root", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "doc_id", "component", "n_shingles", "sketch")
+    rows = cells_of_regions(placed).join(sketched, "doc_id")
+    rows = rows.select(*key, "part", "doc_id", "component", "n_shingles", "sketch")
     pairs = rows.repartition(*key).sortWithinPartitions(*key).mapInArrow(cells, "low long, high long, a long, b long, spare long")
     if every:
         return pairs.select("a", "b").distinct()
