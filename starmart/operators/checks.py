@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,12 +54,13 @@ def reference_violations(
     return reduce(DataFrame.unionByName, parts)
 
 
-def _violation(df: DataFrame, table: str, row_ref, column: str, reason: str, cond) -> DataFrame:
-    return df.where(cond).select(
+def _violations(df: DataFrame, table: str, row_ref: str, rules: list[tuple[str, str, Column]]) -> DataFrame:
+    """Each row's broken rules (column, reason, condition), found in one scan."""
+    broken = [F.when(cond, F.struct(F.lit(column).alias("column_name"), F.lit(reason).alias("reason"))) for column, reason, cond in rules]
+    return df.select(
         F.lit(table).alias("table_name"),
-        row_ref.cast(T.StringType()).alias("row_ref"),
-        F.lit(column).alias("column_name"),
-        F.lit(reason).alias("reason"),
+        F.col(row_ref).cast(T.StringType()).alias("row_ref"),
+        F.inline(F.array_compact(F.array(*broken))),
     )
 
 
@@ -69,25 +70,26 @@ def schema_violations(items: DataFrame, users: DataFrame, cleaned_purchases: Dat
     Ids must be integers, item names at most 100 characters, event country
     and device at most 50, and a purchase's ids and an item's price present.
     """
-    iid, uid = F.col("item_id"), F.col("user_id")
-    ev = cleaned_purchases
-    ref = F.col("event_id")
 
-    def not_int(c):
-        return c.isNotNull() & integer_id(c).isNull()
+    def not_integer(c: str) -> tuple[str, str, Column]:
+        return c, "not_integer", F.col(c).isNotNull() & integer_id(c).isNull()
 
+    def too_long(c: str, width: int) -> tuple[str, str, Column]:
+        return c, "too_long", text_length(c) > width
+
+    def absent(c: str) -> tuple[str, str, Column]:
+        return c, "null", F.col(c).isNull()
+
+    item_rules = [not_integer("item_id"), too_long("name", NAME_WIDTH), absent("price_in_usd")]
+    event_rules = [
+        *map(not_integer, ("user_id", "item_id", "ga_session_id")),
+        *(too_long(c, PLACE_WIDTH) for c in ("country", "device")),
+        *map(absent, ("user_id", "item_id")),
+    ]
     parts = [
-        _violation(items, "catalog_items", iid, "item_id", "not_integer", not_int(iid)),
-        _violation(items, "catalog_items", iid, "name", "too_long", text_length("name") > NAME_WIDTH),
-        _violation(items, "catalog_items", iid, "price_in_usd", "null", F.col("price_in_usd").isNull()),
-        _violation(users, "site_users", uid, "user_id", "not_integer", not_int(uid)),
-        _violation(ev, "events", ref, "user_id", "not_integer", not_int(uid)),
-        _violation(ev, "events", ref, "item_id", "not_integer", not_int(iid)),
-        _violation(ev, "events", ref, "ga_session_id", "not_integer", not_int(F.col("ga_session_id"))),
-        _violation(ev, "events", ref, "country", "too_long", text_length("country") > PLACE_WIDTH),
-        _violation(ev, "events", ref, "device", "too_long", text_length("device") > PLACE_WIDTH),
-        _violation(ev, "events", ref, "user_id", "null", uid.isNull()),
-        _violation(ev, "events", ref, "item_id", "null", iid.isNull()),
+        _violations(items, "catalog_items", "item_id", item_rules),
+        _violations(users, "site_users", "user_id", [not_integer("user_id")]),
+        _violations(cleaned_purchases, "events", "event_id", event_rules),
     ]
     return reduce(DataFrame.unionByName, parts)
 

@@ -119,7 +119,7 @@ class Warehouse:
         """
         folder = f"{self.path(name)}-{uuid.uuid4().hex[:12]}-v{version}"
         df.write.parquet(folder)
-        if self._location(name).startswith(self.run_dir):
+        if self.owns(name):
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{_escape(folder)}'")
         else:
             self._drop(name)
@@ -127,22 +127,25 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.qualified(name))
         return self.current(name)
 
-    def _location(self, name: str) -> str:
+    def location(self, name: str) -> str:
         """Folder that table ``name`` points to; empty for a view or no table."""
         if not self.spark.catalog.tableExists(self.qualified(name)):
             return ""
         found = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").where("col_name = 'Location'").first()
         return found["data_type"].removeprefix("file:") if found else ""
 
+    def owns(self, name: str) -> bool:
+        """Whether table ``name`` lies in this run's folder."""
+        return self.location(name).startswith(self.run_dir.removeprefix("file:") + "/")
+
     def version(self, name: str) -> int | None:
         """Version that ``write_version`` last gave this run's table; None if it has none."""
-        location = self._location(name)
-        found = re.search(r"-v(-?[0-9]+)$", location)
-        return int(found[1]) if found and location.startswith(self.run_dir.removeprefix("file:")) else None
+        found = re.search(r"-v(-?[0-9]+)$", self.location(name))
+        return int(found[1]) if found and self.owns(name) else None
 
     def current(self, name: str) -> DataFrame:
         """The rows that table ``name`` has now; later versions don't change them."""
-        return self.spark.read.schema(self.spark.table(self.qualified(name)).schema).parquet(self._location(name))
+        return self.spark.read.schema(self.spark.table(self.qualified(name)).schema).parquet(self.location(name))
 
     def create_partitioned(self, df: DataFrame, name: str, partition_column: str) -> DataFrame:
         """Create (or replace) table ``name`` partitioned by ``partition_column``."""

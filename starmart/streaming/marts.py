@@ -32,21 +32,24 @@ class StoredMarts:
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
 
-    def refresh(self) -> dict[str, DataFrame]:
-        """Store the marts over all finished batches; returns their rows by name."""
+    def refresh(self, anew: bool = False) -> dict[str, DataFrame]:
+        """Store the marts over all finished batches; returns their rows by name.
+
+        ``anew`` sums all facts again, as is needed after some were erased.
+        """
         latest = self.warehouse.read_partitions(PROGRESS, BATCH).agg(F.max(BATCH)).first()[0]
-        return {mart: self._refreshed(mart, latest) for mart in KEYS}
+        return {mart: self._refreshed(mart, latest, anew) for mart in KEYS}
 
-    def _refreshed(self, mart: str, latest: int) -> DataFrame:
+    def _refreshed(self, mart: str, latest: int, anew: bool) -> DataFrame:
         wh, state = self.warehouse, f"{mart}_state"
-        done = wh.version(state)
+        done = None if anew else wh.version(state)
         if done is None or done < latest:
             facts = wh.read_partitions(FACTS, BATCH).where(F.col(BATCH) <= latest)
             added = self._sums(mart, mart_facts(facts if done is None else facts.where(F.col(BATCH) > done)), done, latest)
             parts = added if done is None else added.unionByName(wh.current(state))
             sums = [F.sum(c).cast(parts.schema[c].dataType).alias(c) for c in ("purchases", "revenue", "sessions")]
             wh.write_version(parts.groupBy(*KEYS[mart]).agg(*sums), state, latest)
-        if wh.version(mart) != latest:
+        if anew or wh.version(mart) != latest:
             wh.write_version(self._columns(mart, wh.current(state)), mart, latest)
         return wh.current(mart)
 
