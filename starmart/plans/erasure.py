@@ -1,6 +1,6 @@
-"""Erase users who asked for it from everything that a warehouse run has stored.
+"""Show users what a warehouse run has stored about them, or erase it.
 
-Rows go from the files themselves, not only from what readers see. All other
+Erased rows go from the files themselves, not only from what readers see. All other
 rows stay as they are, ids included, and partitions without a requested user
 aren't written again. Marts published as views show the remaining rows at once;
 stored marts need ``StoredMarts.refresh(anew=True)``.
@@ -8,8 +8,10 @@ stored marts need ``StoredMarts.refresh(anew=True)``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,7 +20,7 @@ from starmart.sources.warehouse import Warehouse
 from starmart.streaming.event_days import DAY, EVENTS_BY_DAY, SCHEMA
 
 REPORT = "table_name string, rows_before long, erased_rows long, rows_after long"
-#: Remaining rows of a table while its files are replaced; empty otherwise.
+#: Table of the remaining rows while a table's files are replaced.
 REMAINING = "_remaining"
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -35,8 +37,7 @@ def erase_users(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     again. If it stops halfway, run it again before anything else writes: it
     first finishes the table that it was replacing.
     """
-    ids = requests.select(integer_id(F.col("user_id").cast("string")).alias("__gone")).where("__gone is not null").distinct()
-    report = []
+    ids, report = _ids(requests), []
     for name, partition in _tables_of_users(warehouse).items():
         schema = warehouse.spark.table(warehouse.qualified(name)).schema
         current = warehouse.location(name)
@@ -50,6 +51,30 @@ def erase_users(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     return warehouse.spark.createDataFrame(report, REPORT)
 
 
+def stored_about_users(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+    """Every row that the tables of this run hold on the users in ``requests`` (column user_id).
+
+    Ids match as for ``erase_users``. Returns table_name, user_id and
+    stored_row, the row as JSON with its nulls.
+    """
+    ids, spark = _ids(requests), warehouse.spark
+    parts = [spark.createDataFrame([], "table_name string, user_id long, stored_row string")]
+    for name in _tables_of_users(warehouse):
+        rows = warehouse.current(name)
+        row = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
+        found = rows.join(ids, _user() == F.col("__gone"), "left_semi")
+        parts.append(found.select(F.lit(name).alias("table_name"), _user().alias("user_id"), row.alias("stored_row")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _user() -> Column:
+    return integer_id(F.col("user_id").cast("string"))
+
+
+def _ids(requests: DataFrame) -> DataFrame:
+    return requests.select(_user().alias("__gone")).where("__gone is not null").distinct()
+
+
 def _tables_of_users(warehouse: Warehouse) -> dict[str, str | None]:
     """Tables of this run that have a user_id, each with the column that it is partitioned by."""
     catalog, found = warehouse.spark.catalog, {}
@@ -93,11 +118,12 @@ def _erase(warehouse: Warehouse, folder: str, schema: T.StructType, partition: s
             writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition)
         writer.parquet(folder)
         warehouse.write(spark.createDataFrame([], schema), remaining)
+        spark.sql(f"DROP TABLE {warehouse.qualified(remaining)}")
 
     if warehouse.owns(remaining) and not warehouse.read(remaining).isEmpty():
         replace(warehouse.read(remaining))
     rows = spark.read.schema(schema).parquet(folder)
-    marked = rows.join(ids, integer_id(F.col("user_id").cast("string")) == F.col("__gone"), "left")
+    marked = rows.join(ids, _user() == F.col("__gone"), "left")
     counts = marked.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n"), F.count("__gone").alias("gone")).collect()
     before, erased = sum(r.n for r in counts), sum(r.gone for r in counts)
     if not erased:

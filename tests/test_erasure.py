@@ -1,6 +1,7 @@
 """Users erased from every stored file; all rows are invented."""
 
 import glob
+import json
 import uuid
 
 import pyarrow.parquet as pq
@@ -8,7 +9,7 @@ import pyarrow.parquet as pq
 from starmart import schemas
 from starmart.operators import marts
 from starmart.plans.build import CUSTOMER_VIEW, PRODUCT_VIEW, StarBuild
-from starmart.plans.erasure import erase_users
+from starmart.plans.erasure import erase_users, stored_about_users
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming.marts import StoredMarts
 from starmart.streaming.refresh import EVENTS, FACTS, QUARANTINE, StarRefresh
@@ -71,12 +72,16 @@ def test_published_marts_and_an_interrupted_erasure(spark):
     wh = build.warehouse
     name = wh.qualified(CUSTOMER_VIEW)
     users = _rows(wh.read("dim_users"))
+    held = stored_about_users(wh, _requests(spark, "01", "x1", None)).collect()
+    assert {r.user_id for r in held} == {1} and all(int(json.loads(r.stored_row)["user_id"]) == 1 for r in held)
+    assert sum(r.table_name == "events" for r in held) == wh.read("events").where("user_id in ('1', '01')").count()
     assert spark.table(name).where("user_id = 1").count()
     # As if a run had stopped after the old files went and before the new ones came.
     wh.write(wh.read("dim_users"), "dim_users_remaining")
     spark.createDataFrame([], wh.read("dim_users").schema).write.mode("overwrite").parquet(wh.path("dim_users"))
     erase_users(wh, _requests(spark, "1"))
     assert _rows(wh.read("dim_users")) == [u for u in users if "user_id=1," not in u]
+    assert stored_about_users(wh, _requests(spark, "1")).isEmpty()
     assert spark.table(name).count() and not spark.table(name).where("user_id = 1").count()
 
 
