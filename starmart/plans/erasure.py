@@ -3,7 +3,8 @@
 Erased rows go from the files themselves, not only from what readers see. All other
 rows stay as they are, ids included, and partitions without a requested user
 aren't written again. Marts published as views show the remaining rows at once;
-stored marts need ``StoredMarts.refresh(anew=True)``.
+stored marts need ``StoredMarts.refresh(anew=True)``. Reports that list faulty ids
+in other columns (``pk_violations``, ``fk_violations``) must be written anew.
 """
 
 from __future__ import annotations
