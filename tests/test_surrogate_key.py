@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from starmart.operators.constraints import BUCKET_COLUMN, add_surrogate_key, order_buckets
 
 
@@ -28,6 +30,13 @@ def test_crowded_ranges_are_cut_again(spark):
     assert sum(sizes) == len(values) and max(sizes) <= 200 and len(sizes) < 20
 
 
+def test_each_task_numbers_one_range(spark):
+    rows = spark.range(0, 9000, 3, 4).withColumnRenamed("id", "k")
+    numbered = add_surrogate_key(rows, "n", "k", rows_per_bucket=300)
+    per_task = [r["count"] for r in numbered.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    assert sum(per_task) == 3000 and max(per_task) <= 300
+
+
 def test_dense_buckets_and_start(spark):
     values = [v for v in range(1, 3000) if v % 7]
     got = _check(spark, values, rows_per_bucket=100, dense_order=True, start=501)
