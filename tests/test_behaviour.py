@@ -63,3 +63,33 @@ def test_pairs_of_a_session_with_thousands_of_products(spark):
     assert len(counts) == 600 * 599
     assert all(counts[b, a] == n for (a, b), n in counts.items())
     assert {p: n for p, n in counts.items() if n > 1 and p[0] < p[1]} == {("name0", "name1"): 2, ("name0", "name450"): 2, ("name1", "name450"): 2}
+
+
+def test_recommendations_from_many_cells_equal_a_count_by_hand(spark, tmp_path):
+    pick = random.Random(5)
+    names = [(k, pick.choice(["Bags", None]), f"n{k % 23}", None) for k in range(40)]
+    items = spark.createDataFrame(names, "item_id long, category string, name string, brand string")
+    sales = [(pick.randrange(30), pick.randrange(3), int(pick.triangular(0, 39, 0)), Decimal(1), START) for _ in range(300)]
+    fact = spark.createDataFrame(sales, "user_id long, ga_session_id long, item_id long, price_in_usd decimal(10,2), date_id timestamp_ntz")
+
+    def store(df, name):
+        df.write.parquet(str(tmp_path / name))
+        return spark.read.parquet(str(tmp_path / name))
+
+    product = {k: rest for k, *rest in names}
+    sessions, bought, together = {}, {}, Counter()
+    for user, session, item, *_ in sales:
+        sessions.setdefault((user, session), set()).add(tuple(product[item]))
+        bought.setdefault(user, set()).add(tuple(product[item]))
+    for basket in sessions.values():
+        together.update((x, y) for x in basket for y in basket if x != y)
+    expected = set()
+    for user, own in bought.items():
+        scores = Counter()
+        for (x, y), count in together.items():
+            if x in own and y not in own:
+                scores[y] += count
+        best = sorted(scores, key=lambda y: (-scores[y], *[(v is None, v or "") for v in y]))[:10]
+        expected |= {(user, k + 1, *y, scores[y]) for k, y in enumerate(best)}
+    found = behaviour.product_recommendations(fact, items, store, cell_rows=400)
+    assert {tuple(r) for r in found.collect()} == expected
