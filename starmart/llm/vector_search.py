@@ -126,8 +126,8 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5, shard_rows: int =
     as many components as the query are compared. Products must stay below
     2^53 to be exact.
 
-    Queries travel to the shards in blocks, and each shard returns at most k
-    rows for a query.
+    Queries meet the shards in blocks, and each shard returns at most k rows
+    for a query.
     """
 
     def clean(df: DataFrame) -> DataFrame:
@@ -161,8 +161,10 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5, shard_rows: int =
     asked = stored(clean(queries).where("size > 0").groupBy("vec_id").agg(F.min(F.struct("vector", "size")).alias("q")).select("vec_id", "q.*"), "queries")
     blocks = max(1, -(-asked.count() // block_rows))
     block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block")
-    sent = gathered(asked.select("*", block), "block", "size").withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    found = sent.join(trees, ["shard", "size"]).mapInArrow(search, "query_id long, vec_id long, score long")
+    sent = stored(gathered(asked.select("*", block), "block", "size"), "blocks")
+    # Every block meets every shard: tasks read both from storage, and neither side is copied or broadcast.
+    met = trees.join(sent.hint("shuffle_replicate_nl"), "size")
+    found = met.mapInArrow(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", F.col("rank").cast("int"), "vec_id", "score")

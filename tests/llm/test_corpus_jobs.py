@@ -242,6 +242,12 @@ def test_search_equals_brute_force_with_ties(spark):
     assert got == expected
 
 
+def test_nearest_vectors_broadcast_neither_queries_nor_shards(spark, capsys):
+    vectors = spark.range(600).selectExpr("id AS vec_id", "array(id % 7, id % 11) AS vector")
+    vector_search.top_k(vectors.where("vec_id % 50 = 0"), vectors, shard_rows=100).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_names_with_equal_high_bits_sort_like_a_stable_sort():
     random = np.random.default_rng(3)
     for size in range(60):
