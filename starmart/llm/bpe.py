@@ -12,7 +12,9 @@ Decoding looks every id up in one byte string through a table of offsets.
 
 from __future__ import annotations
 
+import itertools
 import json
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,10 +26,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starmart.llm.chunks import MOST_CHUNKS, ChunkEncoder, ragged, slices
+from starmart.llm.chunks import ChunkEncoder, ragged, slices
 
 #: Added to the code of a word's last byte: with an end-of-word suffix, it is another symbol.
 LAST = 256
+#: Distinct words and pairs of tokens that a task remembers; beyond it, it starts afresh.
+MOST_WORDS, MOST_PAIRS = 400_000, 400_000
+#: Chunks that one call of the tokenizers library splits.
+CHUNKS_AT_ONCE = 500
+#: Text encoded at a time; each step over it takes several times as much memory.
+ENCODED_BYTES = 4 << 20
 
 
 def byte_letters() -> dict[str, int]:
@@ -73,6 +81,7 @@ class BpeModel:
         for s, i in self.id_of.items():
             self._matches.add_word(s, i)
         self._matches.make_automaton()
+        self._length = {i: len(s) for i, s in self.text_of.items()}
         self._shorter: dict[int, int | None] = {}
         self._compatible: dict[tuple[int, int | None], bool] = {}
         self._remembered: dict[str, list[int]] = {}
@@ -104,54 +113,76 @@ class BpeModel:
 
     def encode_word(self, word: str) -> list[int]:
         """Token ids of one word, given as symbols."""
-        longest: list[int | None] = [None] * (len(word) + 1)
-        for end, token in self._matches.iter(word):
-            if longest[end + 1] is None or len(self.text_of[token]) > len(self.text_of[longest[end + 1]]):
-                longest[end + 1] = token
+        # Of the matches with one end, the longest comes first; reversed, it is the one that stays.
+        longest = dict(reversed(list(self._matches.iter(word))))
+        length, compatible = self._length, self._compatible
         given_up: set[int] = set()
         found: list[int] = []
-        at, token = len(word), longest[len(word)]
+        at, token, right = len(word), longest.get(len(word) - 1), None
         while at:
-            right = found[-1] if found else None
-            while token is not None and (at - len(self.text_of[token]) in given_up or not self._fits(token, right)):
+            while token is not None and (at - length[token] in given_up or not (compatible.get((token, right)) or self._fits(token, right))):
                 token = self._next_shorter(token)
             if token is None:
                 given_up.add(at)
                 token = found.pop()
-                at += len(self.text_of[token])
+                at += length[token]
                 token = self._next_shorter(token)
+                right = found[-1] if found else None
             else:
                 found.append(token)
-                at -= len(self.text_of[token])
-                token = longest[at]
+                right = token
+                at -= length[token]
+                token = longest.get(at - 1)
         return found[::-1]
 
-    def _words(self, text: str) -> list[str]:
-        """The words of a text, in the letters that stand for bytes."""
-        normal = self._normalizer.normalize_str(text) if self._normalizer else text
-        return [word for word, _ in self._splitter.pre_tokenize_str(normal)]
+    def _words(self, chunks: list[str]) -> list[list[str]]:
+        """The words of each chunk, in the letters that stand for bytes; one library call splits all chunks."""
+        normal = [self._normalizer.normalize_str(c) for c in chunks] if self._normalizer else chunks
+        ends = list(itertools.accumulate(len(c) + 1 for c in normal))
+        words: list[list[str]] = [[] for _ in chunks]
+        k = 0
+        for word, (begin, _) in self._splitter.pre_tokenize_str("\n".join(normal)):
+            while begin >= ends[k]:
+                k += 1
+            words[k].append(word)
+        return words
+
+    def _ids(self, words: list[str]) -> list[int]:
+        """Token ids of words that follow each other."""
+        ids: list[int] = []
+        for word in words:
+            found = self._remembered.get(word)
+            if found is None:
+                symbols = word.translate(self._bytes)
+                found = self._remembered[word] = self.encode_word(symbols[:-1] + chr(ord(symbols[-1]) + LAST))
+            ids += found
+        return ids
 
     def encode(self, text: str) -> list[int]:
         """Token ids of a text."""
         ids: list[int] = []
         begin = 0
         for special in [*self._added.finditer(text), None]:
-            for word in self._words(text[begin : special.start() if special else len(text)]):
-                if word not in self._remembered:
-                    symbols = word.translate(self._bytes)
-                    self._remembered[word] = self.encode_word(symbols[:-1] + chr(ord(symbols[-1]) + LAST))
-                ids += self._remembered[word]
+            ids += self._ids(self._words([text[begin : special.start() if special else len(text)]])[0])
             if special:
                 ids.append(self.added[special[0]])
                 begin = special.end()
         return ids
 
     def encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        for memory in (self._compatible, self._remembered):
-            if len(memory) > MOST_CHUNKS:
-                memory.clear()
-        found = [self.encode(c) for c in chunks]
-        return np.array([i for ids in found for i in ids], np.uint32), np.array([len(ids) for ids in found], np.int64)
+        """(ids of all chunks in a row, ids per chunk); chunks are what stands between white space."""
+        ids, counts = array("I"), array("q")
+        for begin in range(0, len(chunks), CHUNKS_AT_ONCE):
+            if len(self._remembered) > MOST_WORDS:
+                self._remembered.clear()
+            if len(self._compatible) > MOST_PAIRS:
+                self._compatible.clear()
+            part = chunks[begin : begin + CHUNKS_AT_ONCE]
+            special = self._added.search("\n".join(part))
+            for found in map(self.encode, part) if special else map(self._ids, self._words(part)):
+                ids.extend(found)
+                counts.append(len(found))
+        return np.array(ids, np.uint32), np.array(counts, np.int64)
 
 
 @lru_cache(maxsize=1)
@@ -188,35 +219,42 @@ class Decoder:
         return pa.Array.from_buffers(pa.string(), len(counts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(text[inside])])
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> Iterator[pa.RecordBatch]:
+    encoder = bpe_encoder(tokenizer_json)
+    for batch in batches:
+        for part in slices(batch, most=ENCODED_BYTES):
+            ids, counts = encoder.encode(part.column("text"))
+            offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.ListArray.from_arrays(offsets, pa.array(ids.astype(np.int32)))], names=["doc_id", "ids"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> Iterator[pa.RecordBatch]:
+    decoder = Decoder(tokenizer_json)
+    for batch in batches:
+        for begin in range(0, batch.num_rows, 1000):
+            part = batch.slice(begin, 1000)
+            ids = part.column("ids")
+            counts = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+            text = decoder.decode(ids.flatten().to_numpy(zero_copy_only=False), counts)
+            yield pa.RecordBatch.from_arrays([*part.columns, text], names=[*part.schema.names, "text"])
+
+
 def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     """Token ids of every text: doc_id, ids (array of int).
 
     ``docs`` needs doc_id and text; other columns are ignored. A null or
     empty text has no ids; repeated rows give repeated rows.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = bpe_encoder(tokenizer_json)
-        for batch in batches:
-            for part in slices(batch):
-                ids, counts = encoder.encode(part.column("text"))
-                offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.ListArray.from_arrays(offsets, pa.array(ids.astype(np.int32)))], names=["doc_id", "ids"])
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, ids array<int>")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return texts.mapInArrow(lambda batches: _encoded(batches, tokenizer_json), "doc_id long, ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
     """Add ``text``, the decoded ids, to rows of doc_id and ids; null ids give an empty text."""
+    return encoded.select("doc_id", "ids").mapInArrow(lambda batches: _decoded(batches, tokenizer_json), "doc_id long, ids array<int>, text string")
+
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = Decoder(tokenizer_json)
-        for batch in batches:
-            for begin in range(0, batch.num_rows, 1000):
-                part = batch.slice(begin, 1000)
-                ids = part.column("ids")
-                counts = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
-                text = decoder.decode(ids.flatten().to_numpy(zero_copy_only=False), counts)
-                yield pa.RecordBatch.from_arrays([*part.columns, text], names=[*part.schema.names, "text"])
-
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
+def round_trip_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
+    """``decode_documents`` of ``encode_documents``, in one Python worker per task instead of two."""
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return texts.mapInArrow(lambda batches: _decoded(_encoded(batches, tokenizer_json), tokenizer_json), "doc_id long, ids array<int>, text string")

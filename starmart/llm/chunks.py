@@ -20,13 +20,13 @@ SLICE_BYTES = 8 << 20
 MOST_CHUNKS = 800_000
 
 
-def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with about ``SLICE_BYTES`` of text each."""
+def slices(batch: pa.RecordBatch, column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows with about ``most`` bytes of text each."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     begin = 0
     while begin < batch.num_rows:
         before = ends[begin - 1] if begin else 0
-        end = max(begin + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
+        end = max(begin + 1, int(np.searchsorted(ends, before + most, side="right")))
         yield batch.slice(begin, end - begin)
         begin = end
 
@@ -41,11 +41,12 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 class ChunkIndex:
     """Numbers distinct chunks; ``learn(new_chunks)`` is called for unseen ones.
 
-    ``reset()`` tells the owner to forget what it learnt.
+    ``reset()`` tells the owner to forget what it learnt, once ``most`` chunks are known.
     """
 
-    def __init__(self, learn: Callable[[list[str]], None], reset: Callable[[], None]) -> None:
+    def __init__(self, learn: Callable[[list[str]], None], reset: Callable[[], None], most: int = MOST_CHUNKS) -> None:
         self._known: dict[str, int] = {}
+        self._most = most
         self._learn, self._reset = learn, reset
 
     def numbers(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -60,7 +61,7 @@ class ChunkIndex:
             flat = flat.filter(pa.array(full))
         coded = flat.dictionary_encode()
         words = coded.dictionary.to_pylist()
-        if len(self._known) > MOST_CHUNKS:
+        if len(self._known) > self._most:
             self._known.clear()
             self._reset()
         new = [w for w in words if w not in self._known]

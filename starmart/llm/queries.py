@@ -43,8 +43,7 @@ def packed_sequences(spark: SparkSession, directory: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, directory: str) -> DataFrame:
     """Every text encoded and decoded, as digests of its ids and of the decoded text."""
-    tokenizer = word_tokenizer()
-    decoded = bpe.decode_documents(bpe.encode_documents(documents(spark, directory), tokenizer), tokenizer)
+    decoded = bpe.round_trip_documents(documents(spark, directory), word_tokenizer())
     ids = F.array_join(F.col("ids").cast("array<string>"), " ")
     return decoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")

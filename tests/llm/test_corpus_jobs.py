@@ -4,6 +4,7 @@ import collections
 import hashlib
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -79,6 +80,18 @@ def test_bpe_equals_the_library(docs, empty, tokenizer):
         ids = ids_of(tokenizer, texts[r.doc_id])
         assert r.ids == ids and r.text == tokenizer[1].decode(ids, skip_special_tokens=False)
     assert bpe.encode_documents(empty, tokenizer[0]).count() == 0
+    assert sorted(bpe.round_trip_documents(docs, tokenizer[0]).collect(), key=repr) == sorted(rows, key=repr)
+
+
+def test_bpe_remembers_a_bounded_number_of_words(tokenizer, monkeypatch):
+    monkeypatch.setattr(bpe, "MOST_WORDS", 100, raising=False)
+    monkeypatch.setattr(bpe, "CHUNKS_AT_ONCE", 50, raising=False)
+    model = bpe.BpeModel(tokenizer[0])
+    words = [f"w{k}" for k in range(2000)]
+    ids, counts = model.encode_chunks(words)
+    expected = [ids_of(tokenizer, word) for word in words]
+    assert ids.tolist() == [i for found in expected for i in found] and counts.tolist() == [*map(len, expected)]
+    assert len(model._remembered) <= 250
 
 
 def test_bpe_on_random_words(tokenizer):
@@ -297,3 +310,4 @@ def test_every_character_is_encoded_like_the_library(tokenizer):
     model = bpe.BpeModel(tokenizer[0])
     for text, expected in zip(texts, tokenizer[1].encode_batch(texts, add_special_tokens=False)):
         assert model.encode(text) == expected.ids, ascii(text[:20])
+        assert model.encode_chunks(re.split("[ \t-\r]+", text))[0].tolist() == expected.ids, ascii(text[:20])
