@@ -30,6 +30,8 @@ LETTERS, WIDTH, STEP, DECAY = 64, 16, 8, 0.7
 THRESHOLD = 0.7
 LOWEST = -10.0
 BLOCK_ROWS = 2048
+#: Distinct words a task remembers; Python workers keep much of that memory after the task.
+MOST_WORDS = 200_000
 
 
 @lru_cache(maxsize=1)
@@ -287,7 +289,7 @@ class DocumentScorer:
         self._model, self._classes = model, _classes()
         self._margins, self._letters = Growing(np.float32), Growing(np.int32)
         self._words: list[str] = []
-        self._index = ChunkIndex(self._learn, self._forget)
+        self._index = ChunkIndex(self._learn, self._forget, MOST_WORDS)
 
     def _learn(self, words: list[str]) -> None:
         self._margins.extend(np.maximum(self._model.margins(words, self._classes), LOWEST))
