@@ -15,7 +15,6 @@ shingle sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,11 +39,15 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Shingler:
-    """Distinct shingle hashes of texts."""
+    """Distinct shingle hashes of texts.
+
+    Hashing a word costs no more than looking it up, so words are forgotten
+    after each batch: a vocabulary may be far larger than a task's memory.
+    """
 
     def __init__(self) -> None:
         self._hashes = Growing(np.uint64)
-        self._words = ChunkIndex(lambda new: self._hashes.extend(np.array([xxhash.xxh3_64_intdigest(w) for w in new], np.uint64)), self._hashes.clear)
+        self._words = ChunkIndex(lambda new: self._hashes.extend(np.array([xxhash.xxh3_64_intdigest(w) for w in new], np.uint64)), self._hashes.clear, most=0)
 
     def sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Sorted distinct hashes of each text's shingles; A-Z in lower case."""
@@ -66,12 +69,6 @@ class Shingler:
         return out
 
 
-@lru_cache(maxsize=1)
-def _shingler() -> Shingler:
-    """One for all tasks of a Python worker: they share the words it has met."""
-    return Shingler()
-
-
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
     """MinHash signature of each non-empty set, 16 bits for each hash function."""
     flat = (np.concatenate(sets) >> np.uint64(16)).astype(np.uint32)
@@ -103,7 +100,7 @@ def _words(column: pa.Array) -> np.ndarray:
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    shingler = _shingler()
+    shingler = Shingler()
     for batch in batches:
         for part in slices(batch):
             sets = shingler.sets(part.column("text"))
@@ -169,7 +166,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets reach the similarity."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = _shingler()
+        shingler = Shingler()
         for batch in batches:
             for part in slices(batch, "text_a"):
                 left, right = shingler.sets(part.column("text_a")), shingler.sets(part.column("text_b"))

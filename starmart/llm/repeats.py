@@ -28,11 +28,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
+from starmart.llm.chunks import slices
 from starmart.llm.storage import free_shuffle_files, new_folder, stored
 
 #: A perfect difference set: its differences give every remainder modulo PERIOD.
 PERIOD, COVER = 21, (3, 6, 7, 12, 14)
-BLOCK_BYTES = 4 << 20
+#: Text searched at once, which takes up to 80 times as much memory, and text whose names are compared at once.
+BLOCK_BYTES, BUCKET_BYTES = 2 << 20, 4 << 20
 SEGMENT = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 BYTES = np.random.default_rng(11).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -114,14 +116,18 @@ def stable_order(names: np.ndarray) -> np.ndarray:
     """
     if not len(names):
         return np.zeros(0, np.int64)
-    spread = names - names.min()
+    packed = names - names.min()
+    if packed.any():
+        packed <<= np.uint64(64 - int(packed.max()).bit_length())
     places = np.uint64((1 << len(names).bit_length()) - 1)
-    high = spread << np.uint64(64 - int(spread.max()).bit_length()) if spread.any() else spread
-    packed = np.sort((high & ~places) | np.arange(len(names), dtype=np.uint64))
-    order, high = (packed & places).astype(np.int64), packed & ~places
+    packed &= ~places
+    packed |= np.arange(len(names), dtype=np.uint64)
+    packed.sort()
+    order = (packed & places).astype(np.int64)
+    packed &= ~places
     ordered = names[order]
-    for mixed in np.unique(high[1:][ordered[1:] < ordered[:-1]]):
-        run = slice(*(int(np.searchsorted(high, mixed, side)) for side in ("left", "right")))
+    for mixed in np.unique(packed[1:][ordered[1:] < ordered[:-1]]):
+        run = slice(*(int(np.searchsorted(packed, mixed, side)) for side in ("left", "right")))
         order[run] = order[run][np.argsort(ordered[run], kind="stable")]
     return order
 
@@ -135,7 +141,9 @@ class Names:
         first = np.ones(len(names), bool)
         first[1:] = ordered[1:] != ordered[:-1]
         self.distinct = ordered[first]
-        self._run = np.cumsum(first) - 1
+        del ordered
+        self._run = np.cumsum(first)
+        self._run -= 1
         owner = documents[self._order]
         self._later = owner > owner[first][self._run]
 
@@ -193,10 +201,12 @@ class _Search:
         """Positions less than PERIOD before a repeated sample, with names of the full length."""
         at, names = self.samples()
         hit = at[names.shared(_answers(names, self.buckets, self.bits, seen))]
+        del at, names
         edges = np.zeros(len(self.block.text) + 1, np.int32)
         np.add.at(edges, np.maximum(0, hit - PERIOD + 1), 1)
         np.add.at(edges, hit + 1, -1)
         wanted = (np.cumsum(edges[:-1]) > 0) & self.block.starts(self.length)
+        del hit, edges
         at = np.flatnonzero(wanted)
         return at, Names(self.block.names(wanted, self.length), self.block.documents(at))
 
@@ -223,14 +233,15 @@ def _blocks(docs: DataFrame) -> DataFrame:
 
         for batch in batches:
             kind = batch.schema.field("rest").type
-            for doc_id, text, other in zip(*(c.to_pylist() for c in batch.columns)):
-                if ids and size + len(text) > BLOCK_BYTES:
-                    yield block()
-                    number, ids, texts, rest, size = number + 1, [], [], [], 0
-                ids.append(doc_id)
-                texts.append(text)
-                rest.append(other)
-                size += len(text)
+            for part in slices(batch, most=BLOCK_BYTES):
+                for doc_id, text, other in zip(*(c.to_pylist() for c in part.columns)):
+                    if ids and size + len(text) > BLOCK_BYTES:
+                        yield block()
+                        number, ids, texts, rest, size = number + 1, [], [], [], 0
+                    ids.append(doc_id)
+                    texts.append(text)
+                    rest.append(other)
+                    size += len(text)
         if ids:
             yield block()
 
@@ -265,8 +276,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, rest: Column | None = None
     _blocks(carried).write.option("path", new_folder(spark, "blocks")).bucketBy(tasks, "block").sortBy("block").saveAsTable(table)
     free_shuffle_files(spark)
     blocks = spark.table(table)
-    size = blocks.agg(F.count("block").alias("blocks"), F.sum(F.octet_length("text")).alias("bytes")).first()
-    buckets, sample_bits = max(1, size.blocks), min(64, max(SAMPLE_BITS, (size.bytes or 0).bit_length() + SPARE_BITS))
+    size = blocks.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets, sample_bits = size // BUCKET_BYTES + 1, min(64, max(SAMPLE_BITS, size.bit_length() + SPARE_BITS))
 
     def names_of(rows: DataFrame, find: Callable[[_Search, dict], Names], bits: int) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
