@@ -15,9 +15,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 8 << 20
+#: Text that a task works on at a time; each step over it takes several times as much memory.
+SLICE_BYTES = 4 << 20
 #: Distinct chunks a task remembers; beyond it, it starts afresh.
-MOST_CHUNKS = 800_000
+MOST_CHUNKS = 600_000
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -35,7 +36,9 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Positions start, start+1, ... of every (start, length), one run after another."""
     ends = np.cumsum(lengths, dtype=np.int64)
     total = int(ends[-1]) if len(ends) else 0
-    return np.repeat(starts - (ends - lengths), lengths) + np.arange(total)
+    positions = np.repeat(starts - (ends - lengths), lengths)
+    positions += np.arange(total, dtype=np.int32 if total < 2**31 else np.int64)
+    return positions
 
 
 class ChunkIndex:

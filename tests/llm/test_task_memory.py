@@ -5,7 +5,7 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
-from starmart.llm import near_dedup, repeats
+from starmart.llm import chunks, near_dedup, queries, repeats
 
 
 def test_shingles_need_no_memory_of_earlier_words():
@@ -30,3 +30,18 @@ def test_a_block_full_of_repeats_stays_small():
         tracemalloc.stop()
     assert gone.all()
     assert peak < 160 << 20
+
+
+def test_encoding_texts_takes_little_memory():
+    texts = pa.array([" ".join(f"w{k % 50}" for k in range(1000))] * 8000)
+    batch = pa.RecordBatch.from_arrays([texts], names=["text"])
+    encoder = chunks.LibraryEncoder(queries.word_tokenizer())
+    encoder.encode(texts.slice(0, 1))
+    tracemalloc.start()
+    try:
+        for part in chunks.slices(batch):
+            encoder.encode(part.column("text"))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 100 << 20
