@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart import schemas
-from starmart.operators import marts, quality, star
+from starmart.operators import constraints, marts, quality, star
 from starmart.plans.build import StarBuild
 from starmart.sources.tables import RawSources
 from starmart.sources.warehouse import Warehouse
@@ -70,6 +70,14 @@ def test_latest_event_limits_each_user_before_the_shuffle(skew_build):
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
+def test_references_are_checked_without_sorting(spark):
+    child = spark.createDataFrame([("a",), ("a",), ("b",), (None,), ("c",)], "k string")
+    parent = spark.createDataFrame([("b",), ("b",), (None,), ("d",)], "k string")
+    found = constraints.foreign_key_violations(child, "k", parent, "k", "r")
+    assert sorted(map(tuple, found.collect())) == [("r", "a", 2), ("r", "c", 1)]
+    assert "Join" not in plan(found) and "Sort" not in plan(found)
+
+
 def test_purchase_filter_and_columns_reach_the_scan(skew_build):
     text = plan(skew_build.purchases.select("event_id"))
     assert "EqualTo(type,purchase)" in text
