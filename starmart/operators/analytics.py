@@ -310,23 +310,32 @@ def funnel_conversion(cleaned: DataFrame, steps: list[str] = FUNNEL_STEPS) -> Da
     (exact text). Columns: step_number, step, sessions, users,
     share_of_first (sessions / sessions at step 1) and
     conversion_from_previous (sessions / sessions at the previous step).
+
+    Events are reduced to one row per session with a flag for each step, then
+    to one per user, so no task holds a session once for every step it reached.
     """
-    spark = cleaned.sparkSession
-    order = spark.createDataFrame(list(enumerate(steps, start=1)), "step_number int, step string")
-    reached = (
+    reached = [f"__step_{k}" for k in range(len(steps))]
+    per_session = (
         cleaned.where(F.col("ga_session_id").isNotNull() & F.col("type").isin(steps))
-        .groupBy(F.col("type").alias("step"))
-        .agg(
-            F.count_distinct(F.struct("user_id", "ga_session_id")).alias("sessions"),
-            F.count_distinct("user_id").alias("users"),
-        )
+        .groupBy("user_id", "ga_session_id")
+        .agg(*[F.bool_or(F.col("type") == F.lit(step)).alias(c) for c, step in zip(reached, steps)])
     )
-    funnel = order.join(reached, "step", "left").select(
-        "step_number",
-        "step",
-        F.coalesce("sessions", F.lit(0)).cast(T.LongType()).alias("sessions"),
-        F.coalesce("users", F.lit(0)).cast(T.LongType()).alias("users"),
+    per_user = per_session.groupBy("user_id").agg(*[F.count_if(c).alias(c) for c in reached])
+    known = F.col("user_id").isNotNull()
+    totals = per_user.agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in reached],
+        *[F.count_if(known & (F.col(c) > 0)).alias(f"{c}_users") for c in reached],
     )
+    rows = [
+        F.struct(
+            F.lit(k).alias("step_number"),
+            F.lit(step).alias("step"),
+            F.col(c).alias("sessions"),
+            F.col(f"{c}_users").alias("users"),
+        )
+        for k, (c, step) in enumerate(zip(reached, steps), start=1)
+    ]
+    funnel = totals.select(F.inline(F.array(*rows)))
     by_step = Window.orderBy("step_number")
     first = F.first("sessions").over(by_step.rowsBetween(Window.unboundedPreceding, 0))
     previous = F.lag("sessions").over(by_step)

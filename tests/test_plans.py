@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart import schemas
-from starmart.operators import constraints, marts, quality, star
+from starmart.operators import analytics, constraints, marts, quality, star
 from starmart.plans.build import StarBuild
 from starmart.sources.tables import RawSources
 from starmart.sources.warehouse import Warehouse
@@ -78,6 +78,14 @@ def test_references_are_checked_without_sorting(spark):
     assert "Join" not in plan(found) and "Sort" not in plan(found)
 
 
+def test_funnel_keeps_one_row_per_session(spark, skew_build):
+    text = plan(analytics.funnel_conversion(skew_build.cleaned))
+    assert "Expand" not in text
+    rows = [("1", "7", "a"), ("1", "7", "b"), ("1", "8", "a"), (None, "7", "a"), (None, "9", "b"), ("2", None, "a"), ("2", "7", "x")]
+    found = analytics.funnel_conversion(spark.createDataFrame(rows, "user_id string, ga_session_id string, type string"), ["a", "b", "c"])
+    assert [tuple(r)[:4] for r in found.orderBy("step_number").collect()] == [(1, "a", 3, 1), (2, "b", 2, 1), (3, "c", 0, 0)]
+
+
 def test_purchase_filter_and_columns_reach_the_scan(skew_build):
     text = plan(skew_build.purchases.select("event_id"))
     assert "EqualTo(type,purchase)" in text
